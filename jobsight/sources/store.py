@@ -1,0 +1,66 @@
+"""A small versioned Parquet table: each commit writes a new version folder
+and readers take the newest committed one.
+
+Overwriting a Parquet folder in place is not atomic and must never happen
+while a plan still reads it. Writing ``v00001``, ``v00002``, ... side by side
+and marking each complete with Spark's ``_SUCCESS`` file gives an upsert
+target that a failed run cannot corrupt; a rerun simply writes the next
+version. Reading back the written version also cuts the lineage of
+iterative merges.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{5,})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def current(self) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v{vs[-1]:05d}")
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        vs = self.versions()
+        nxt = (vs[-1] + 1) if vs else 1
+        target = f"{self.path}/v{nxt:05d}"
+        df.write.mode("error").parquet(target)
+        return self.spark.read.parquet(target)
+
+
+def local_path(path: str) -> str:
+    """Strip a ``file:`` scheme for use with the os module."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def exists(path: str) -> bool:
+    return os.path.exists(local_path(path))
