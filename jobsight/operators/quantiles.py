@@ -40,9 +40,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     offsets = (pieces.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
                      .withColumn("_n", F.sum("_cnt").over(w_all)))
     keys = ["_pid", *by]
-    ranked = ordered.join(offsets, [ordered[k].eqNullSafe(offsets[k]) for k in keys]) \
-        .select(*[ordered[b] for b in by], "_v", "_n",
-                (offsets["_offset"] + ordered["_row"] - offsets["_first"]).alias("_rank"))
+    # Both sides derive from ``ordered``, so the offsets' keys are renamed to
+    # keep the join condition unambiguous.
+    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
+                             "_offset", "_first", "_n")
+    ranked = ordered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]) \
+        .select(*by, "_v", "_n", (F.col("_offset") + F.col("_row") - F.col("_first")).alias("_rank"))
     wanted = []
     for q in probs.values():
         pos = (F.col("_n") - 1) * F.lit(float(q))
