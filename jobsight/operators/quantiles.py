@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+                    by: Sequence[str] = (), partitions: int | None = None,
+                    interpolate: bool = True) -> DataFrame:
     """One row per group (one row overall when ``by`` is empty and there are
     values) with ``n`` and a column per entry of ``probs``. NULL values are
-    ignored; groups with no value are absent."""
+    ignored; groups with no value are absent. Without ``interpolate`` each
+    quantile is the actual value at the rank nearest to (n - 1) q."""
     by = list(by)
     base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -46,14 +48,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                              "_offset", "_first", "_n")
     ranked = ordered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]) \
         .select(*by, "_v", "_n", (F.col("_offset") + F.col("_row") - F.col("_first")).alias("_rank"))
+    def position(q):
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        return pos if interpolate else F.floor(pos + F.lit(0.5))
+
     wanted = []
     for q in probs.values():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
+        pos = position(q)
         wanted += [F.floor(pos), F.ceil(pos)]
     kept = ranked.where(F.exists(F.array(*wanted), lambda r: r == F.col("_rank")))
     aggs = [F.first("_n").alias("n")]
     for name, q in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
+        pos = position(q)
         aggs.append(F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_v"))).alias(f"_lo_{name}"))
         aggs.append(F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_v"))).alias(f"_hi_{name}"))
         aggs.append(F.first(pos - F.floor(pos)).alias(f"_frac_{name}"))
