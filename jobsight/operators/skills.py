@@ -51,11 +51,12 @@ class Term:
 
 
 def _checked_terms(terms_df: DataFrame) -> list[Term]:
-    n = terms_df.count()
-    if n > MAX_COMPILED_TERMS:
-        raise ValueError(f"dictionary has {n} terms; at most {MAX_COMPILED_TERMS} can be compiled")
-    return [Term(r["term_id"], r["term"], r["term_group"])
-            for r in terms_df.orderBy("term_id").collect()]
+    """Read the dictionary in one bounded job (at most MAX_COMPILED_TERMS + 1
+    rows ever reach the driver) and order it by term_id there."""
+    rows = terms_df.select("term_id", "term", "term_group").limit(MAX_COMPILED_TERMS + 1).collect()
+    if len(rows) > MAX_COMPILED_TERMS:
+        raise ValueError(f"dictionary has more than {MAX_COMPILED_TERMS} terms; split it or raise the limit")
+    return sorted((Term(r["term_id"], r["term"], r["term_group"]) for r in rows), key=lambda t: t.term_id)
 
 
 def default_terms(skill_terms: DataFrame) -> list[Term]:

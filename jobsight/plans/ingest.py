@@ -191,9 +191,9 @@ k AS (
     FROM c
 ),
 posts AS (
-    SELECT k.page_id, CAST(e.pos - 1 AS INTEGER) AS position, k.role_searched, e.el
-    FROM k, LATERAL (SELECT unnest(range(1, CAST(json_array_length(k.body, '$.data') AS BIGINT) + 1)) AS pos) AS idx,
-         LATERAL (SELECT json_extract(k.body, '$.data[' || (idx.pos - 1) || ']') AS el) AS e(el)
+    SELECT k.page_id, CAST(idx.pos - 1 AS INTEGER) AS position, k.role_searched,
+           json_extract(k.body, '$.data[' || (idx.pos - 1) || ']') AS el
+    FROM k, LATERAL (SELECT unnest(range(1, CAST(json_array_length(k.body, '$.data') AS BIGINT) + 1)) AS pos) AS idx
     WHERE k.reason IS NULL
 )
 """
@@ -202,7 +202,7 @@ _FIELDS = ", ".join(f"json_extract_string(el, '$.{src}') AS {dst}" for src, dst
 
 STREAM_POSTINGS_SQL = _PAGES_SQL + f"SELECT page_id, position, role_searched, {_FIELDS} FROM posts"
 
-FLATTENED_POSTINGS_SQL = STREAM_POSTINGS_SQL
+INGEST_POSTINGS_SQL = STREAM_POSTINGS_SQL
 
 PAGE_QUARANTINE_SQL = _PAGES_SQL + """
 SELECT page_id, request_id, http_status, reason FROM k WHERE reason IS NOT NULL

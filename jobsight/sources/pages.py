@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.numbering import number_rows
 from ..schemas import RESPONSE_BODY
 
 FAILED_FETCH = "failed_fetch"
@@ -78,19 +79,13 @@ def quarantine(classified: DataFrame) -> DataFrame:
         .select("page_id", "request_id", "http_status", "reason")
 
 
-# Largest position a page may hold; ids pack (page_id, position) below it.
-POSITIONS_PER_PAGE = 1 << 12
-
-
 def assign_ids(postings: DataFrame, after: Column, load_time: Column) -> DataFrame:
-    """Give postings ids above ``after`` that ascend with (page_id, position)
-    and stamp the load time. The id packs page_id and position, so it is
-    computed per row with no global sort or single-task numbering."""
-    too_far = F.col("position") >= POSITIONS_PER_PAGE
-    new_id = (F.when(too_far, F.raise_error(F.lit("page holds more postings than an id can encode")))
-              .otherwise(F.coalesce(after, F.lit(-1)).cast("long") + 1
-                         + F.col("page_id") * POSITIONS_PER_PAGE + F.col("position")))
-    return postings.withColumn("id", new_id).withColumn("created_at", load_time)
+    """Give postings consecutive ids after ``after`` in (page_id, position)
+    order and stamp the load time. The numbering is distributed (see
+    ``operators.numbering``): no global sort in one task."""
+    start = F.coalesce(after, F.lit(-1)).cast("long") + 1
+    numbered = number_rows(postings, ["page_id", "position"], start=start, name="id")
+    return numbered.withColumn("created_at", load_time)
 
 
 def india_load_time() -> Column:
