@@ -84,3 +84,37 @@ def java_regex_literal(text: str) -> str:
     backslash before a non-alphabetic character is always a literal in Java.
     """
     return re.escape(text)
+
+
+# ---- the same rules as Spark SQL text ------------------------------------------
+# Plans built from many small Column calls cost one JVM round trip each; the
+# cleaning and tagging paths instead build one SQL expression per column,
+# which Spark parses in a single call. The results are identical.
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    out = []
+    for ch in text:
+        if ch in ("\\", "'"):
+            out.append("\\" + ch)
+        elif ord(ch) < 32 or ord(ch) in (0x7f, 0x85) or ch.isspace() and ch != " ":
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def strip_sql(expr: str) -> str:
+    return f"btrim({expr}, {sql_literal(UNICODE_WHITESPACE)})"
+
+
+def title_sql(expr: str) -> str:
+    letters = sql_literal(_LETTER_RUNS)
+    first = sql_literal(r"^\p{L}")
+    return (f"array_join(transform(regexp_extract_all({expr}, {letters}, 0), "
+            f"t -> CASE WHEN t RLIKE {first} THEN concat(upper(substring(t, 1, 1)), lower(substring(t, 2))) "
+            f"ELSE t END), '')")
+
+
+def parse_instant_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} RLIKE {sql_literal(ISO_INSTANT)} THEN try_to_timestamp({expr}) END"

@@ -7,12 +7,12 @@ curated table keeps, for each apply link, the sighting with the lowest id
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_instant, strip_text, strip_title
+from ..functions.text import parse_instant_sql, sql_literal, strip_sql, strip_title, title_sql
 from ..schemas import RAW_COLUMNS
 
 # Fill values for missing location fields.
@@ -40,32 +40,29 @@ def fill_defaults(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return df.na.fill(dict(values))
 
 
-Rule = Callable[[Column], Column]
-
-# The full clean: every normalisation of the curated table.
-FULL_RULES: dict[str, Rule] = {
-    "role_searched": strip_title,
-    "job_title": strip_title,
-    "job_description": strip_text,
-    "job_city": lambda c: strip_title(F.coalesce(c, F.lit(DEFAULT_CITY))),
-    "job_country": lambda c: F.coalesce(strip_title(c), F.lit(DEFAULT_COUNTRY)),
-    "posted_date": parse_instant,
+# Per-column rules as Spark SQL over the column's own name.
+FULL_RULES: dict[str, str] = {
+    "role_searched": title_sql(strip_sql("role_searched")),
+    "job_title": title_sql(strip_sql("job_title")),
+    "job_description": strip_sql("job_description"),
+    "job_city": title_sql(strip_sql(f"coalesce(job_city, {sql_literal(DEFAULT_CITY)})")),
+    "job_country": f"coalesce({title_sql(strip_sql('job_country'))}, {sql_literal(DEFAULT_COUNTRY)})",
+    "posted_date": parse_instant_sql("posted_date"),
 }
 
 # The scheduled light clean: location fill and the city's normalisation only.
-LIGHT_RULES: dict[str, Rule] = {
-    "job_city": lambda c: strip_title(F.coalesce(c, F.lit(DEFAULT_CITY))),
-    "job_country": lambda c: F.coalesce(c, F.lit(DEFAULT_COUNTRY)),
+LIGHT_RULES: dict[str, str] = {
+    "job_city": FULL_RULES["job_city"],
+    "job_country": f"coalesce(job_country, {sql_literal(DEFAULT_COUNTRY)})",
 }
 
 
-def normalise(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Apply per-column rules in one projection, keeping column order."""
-    return df.select(*[rules[c](F.col(c)).alias(c) if c in rules else F.col(c)
-                       for c in df.columns])
+def normalise(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Apply per-column SQL rules in one projection, keeping column order."""
+    return df.selectExpr(*[f"{rules[c]} AS `{c}`" if c in rules else f"`{c}`" for c in df.columns])
 
 
-def clean(raw: DataFrame, rules: Mapping[str, Rule], key: str = "job_apply_link") -> DataFrame:
+def clean(raw: DataFrame, rules: Mapping[str, str], key: str = "job_apply_link") -> DataFrame:
     """Keep the first sighting per link, then normalise it.
 
     No rule changes the id or the link, so de-duplicating first gives the same

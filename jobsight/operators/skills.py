@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.matching import match_term
-from ..functions.text import strip_text
+from ..functions.matching import term_pattern
+from ..functions.text import sql_literal, strip_text
 from .clean import keep_first
 
 # The default dictionary, in dictionary order: languages, data-engineering
@@ -92,20 +92,34 @@ def _with_lowered(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn(_TEXT, F.lower(F.col("job_description")))
 
 
-def skills_found(terms: Sequence[Term], text: Column) -> Column:
-    """Array of the terms that match ``text`` (already lower-cased), in
-    dictionary order, each once; never NULL."""
+def _hit_sql(text: str, term: str) -> str:
+    """Whole-word test of ``term`` on the lower-cased column ``text``; the
+    byte-level ``contains`` guard skips the regex (and its conversion of the
+    text to a Java string) for descriptions that lack the term."""
+    return f"(contains({text}, {sql_literal(term)}) AND {text} RLIKE {sql_literal(term_pattern(term))})"
+
+
+def skills_found(terms: Sequence[Term], text: str) -> Column:
+    """Array of the terms that match column ``text`` (already lower-cased), in
+    dictionary order, each once; never NULL.
+
+    One SQL expression for the whole dictionary: a CASE per term inside an
+    array, then ``array_except`` with a NULL to drop non-matches and repeats
+    in order. Unlike the lambda-based ``array_compact``, ``array_except`` has
+    generated code, so the projection stays inside whole-stage codegen.
+    """
     usable = [t for t in terms if t.term is not None and len(t.term) >= MIN_TERM_LENGTH]
     if not usable:
         return F.array().cast(T.ArrayType(T.StringType()))
-    hits = [F.when(match_term(text, t.term.lower()), F.lit(t.term)) for t in usable]
-    return F.array_distinct(F.array_compact(F.array(*hits)))
+    cases = ", ".join(f"CASE WHEN {_hit_sql(text, t.term.lower())} THEN {sql_literal(t.term)} END"
+                      for t in usable)
+    return F.expr(f"array_except(array({cases}), array(CAST(NULL AS STRING)))")
 
 
 def extract_skills(jobs: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """Add ``skills_found`` to every job (an empty list when nothing matches)."""
     return (_with_lowered(jobs)
-            .withColumn("skills_found", skills_found(terms, F.col(_TEXT)))
+            .withColumn("skills_found", skills_found(terms, _TEXT))
             .drop(_TEXT))
 
 
@@ -135,12 +149,12 @@ def tag_terms(jobs: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """(job_id, term_id, skill) for every match of a normalised dictionary."""
     usable = [t for t in terms if len(t.term) >= MIN_TERM_LENGTH]
     jobs = _with_lowered(jobs)
-    text = F.col(_TEXT)
-    hits = [F.when(match_term(text, t.term),
-                   F.struct(F.lit(t.term_id).cast("long").alias("term_id"), F.lit(t.term).alias("skill")))
-            for t in usable]
-    empty = F.array().cast(T.ArrayType(T.StructType([
-        T.StructField("term_id", T.LongType()), T.StructField("skill", T.StringType())])))
-    found = F.array_compact(F.array(*hits)) if hits else empty
-    return (unnest(jobs, found, "m", F.col("id").alias("job_id"))
+    if not usable:
+        return jobs.select(F.col("id").alias("job_id"), F.lit(None).cast("long").alias("term_id"),
+                           F.lit(None).cast("string").alias("skill")).where(F.lit(False))
+    # unnest drops the NULL entries of terms that did not match.
+    cases = ", ".join(
+        f"CASE WHEN {_hit_sql(_TEXT, t.term)} THEN named_struct('term_id', CAST({int(t.term_id)} AS BIGINT), "
+        f"'skill', {sql_literal(t.term)}) END" for t in usable)
+    return (unnest(jobs, F.expr(f"array({cases})"), "m", F.col("id").alias("job_id"))
             .select("job_id", "m.term_id", "m.skill"))
