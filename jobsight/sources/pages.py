@@ -91,3 +91,21 @@ def assign_ids(postings: DataFrame, after: Column, load_time: Column) -> DataFra
 def india_load_time() -> Column:
     """Current time on the loader's India wall clock (one value per query)."""
     return F.from_utc_timestamp(F.current_timestamp(), "Asia/Kolkata").cast("timestamp_ntz")
+
+
+def land_pages(pages: DataFrame, folder: str) -> None:
+    """Record landed pages as JSON lines (any file-system URI), so runs can be
+    replayed from the landing folder instead of the service."""
+    pages.write.mode("append").json(folder)
+
+
+def read_landed_pages(spark, folder: str) -> DataFrame:
+    """Landed pages read back with their declared schema."""
+    from ..schemas import RESPONSE_PAGES
+    return spark.read.schema(RESPONSE_PAGES).json(folder)
+
+
+def read_response_files(spark, folder: str) -> DataFrame:
+    """Raw response bodies saved one per file (possibly indented over many
+    lines), parsed with the declared response schema."""
+    return spark.read.schema(RESPONSE_BODY).option("multiLine", "true").json(folder)
