@@ -49,21 +49,28 @@ def association_rules(tagged: DataFrame) -> DataFrame:
     """Support, confidence and lift for each ordered pair of skills that occur
     together in at least one job.
 
-    n (all jobs), n_x (jobs per skill) and pair_jobs are three aggregations of
-    the same tagged rows; the per-skill counts are bounded by the dictionary
-    and AQE broadcasts them by measured size when joining to the pairs.
+    One pass over the jobs: each job emits a marker (NULL, NULL), a (skill,
+    NULL) row per skill and a (skill1, skill2) row per pair, and a single
+    grouped count gives n, every n_x and every pair count. The two small
+    views of that aggregate (one row per skill, one per pair) are joined on
+    the skill; the aggregate's exchange is computed once and reused.
     """
-    n = tagged.agg(F.count(F.lit(1))).scalar()
-    per_skill = (unnest(tagged, "skills_found", "skill")
-                       .groupBy("skill").agg(F.count(F.lit(1)).alias("n_x")))
-    pairs = (skill_pairs(tagged).groupBy("skill1", "skill2")
-             .agg(F.count(F.lit(1)).alias("pair_jobs")))
-    both = pairs.select(F.col("skill1").alias("antecedent"), F.col("skill2").alias("consequent"), "pair_jobs") \
-        .unionByName(pairs.select(F.col("skill2").alias("antecedent"), F.col("skill1").alias("consequent"),
-                                  "pair_jobs"))
-    a = per_skill.select(F.col("skill").alias("antecedent"), F.col("n_x").alias("n_a"))
-    b = per_skill.select(F.col("skill").alias("consequent"), F.col("n_x").alias("n_b"))
-    rules = both.join(a, "antecedent").join(b, "consequent")
+    skills = F.array_sort(F.array_distinct("skills_found"))
+    singles = F.transform(skills, lambda x: F.struct(x.alias("a"), F.lit(None).cast("string").alias("b")))
+    pairs = F.transform(pair_list(F.col("skills_found")),
+                        lambda p: F.struct(p.getField("skill1").alias("a"), p.getField("skill2").alias("b")))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b")))
+    rows = tagged.select(F.inline(F.concat(marker, singles, pairs)))
+    counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
+    n = counts.where(F.col("a").isNull()).select("c").scalar()
+    per_skill = counts.where(F.col("a").isNotNull() & F.col("b").isNull()).select("a", F.col("c").alias("n_x"))
+    pair_counts = counts.where(F.col("b").isNotNull()).select("a", "b", F.col("c").alias("pair_jobs"))
+    both = pair_counts.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "pair_jobs") \
+        .unionByName(pair_counts.select(F.col("b").alias("antecedent"), F.col("a").alias("consequent"),
+                                        "pair_jobs"))
+    na = per_skill.select(F.col("a").alias("antecedent"), F.col("n_x").alias("n_a"))
+    nb = per_skill.select(F.col("a").alias("consequent"), F.col("n_x").alias("n_b"))
+    rules = both.join(na, "antecedent").join(nb, "consequent")
     confidence = F.col("pair_jobs") / F.col("n_a")
     return rules.select(
         "antecedent", "consequent", "pair_jobs",

@@ -17,17 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                     by: Sequence[str] = (), partitions: int | None = None,
-                    interpolate: bool = True) -> DataFrame:
+                    interpolate: bool = True, counts: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per group (one row overall when ``by`` is empty and there are
     values) with ``n`` and a column per entry of ``probs``. NULL values are
     ignored; groups with no value are absent. Without ``interpolate`` each
-    quantile is the actual value at the rank nearest to (n - 1) q."""
+    quantile is the actual value at the rank nearest to (n - 1) q.
+    ``counts`` adds, per group, the number of values meeting a condition on
+    the value column ``_v``, counted in the same pass."""
+    counts = dict(counts or {})
     by = list(by)
     base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,7 +39,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_row", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33))))
     # Rows of one group are contiguous inside a partition.
-    pieces = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_row").alias("_first"))
+    pieces = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_row").alias("_first"),
+                                              *[F.count_if(cond).alias(f"_c_{name}") for name, cond in counts.items()])
     w = Window.partitionBy(*[F.col(b) for b in by] or [F.lit(0)]).orderBy("_pid")
     w_all = Window.partitionBy(*[F.col(b) for b in by] or [F.lit(0)])
     offsets = (pieces.withColumn("_offset", F.sum("_cnt").over(w) - F.col("_cnt"))
@@ -68,4 +72,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     for name in probs:
         lo, hi, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_frac_{name}")
         out.append((lo + (hi - lo) * frac).alias(name))
-    return grouped.select(*out)
+    result = grouped.select(*out)
+    if not counts:
+        return result
+    totals = pieces.groupBy(*[F.col(b).alias(f"_t{i}") for i, b in enumerate(by)]).agg(
+        *[F.sum(f"_c_{name}").cast("long").alias(name) for name in counts])
+    if not by:
+        return result.select("*", *[totals.select(name).scalar().alias(name) for name in counts])
+    cond = [F.col(b).eqNullSafe(F.col(f"_t{i}")) for i, b in enumerate(by)]
+    return result.join(totals, cond).drop(*[f"_t{i}" for i in range(len(by))])

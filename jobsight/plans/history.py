@@ -26,17 +26,13 @@ def age_hours(jobs: DataFrame) -> DataFrame:
 
 
 def posting_age_profile(jobs: DataFrame) -> DataFrame:
-    ages = age_hours(jobs)
-    stats = ages.groupBy("role_searched").agg(F.count(F.lit(1)).alias("jobs_dated"),
-                                              F.max("age_hours").alias("max_age_hours"),
-                                              F.count_if(F.col("age_hours") < 0).alias("future_posted"))
-    quants = (exact_quantiles(ages, "age_hours", {"median_age_hours": 0.5, "p90_age_hours": 0.9},
-                              by=["role_searched"])
-              .select(F.col("role_searched").alias("_role"), "median_age_hours", "p90_age_hours"))
-    stats = stats.withColumnRenamed("role_searched", "_role_s")
-    joined = stats.join(quants, F.col("_role_s").eqNullSafe(F.col("_role")), "left")
-    return joined.select(F.col("_role_s").alias("role_searched"), "jobs_dated", "median_age_hours", "p90_age_hours",
-                         "max_age_hours", "future_posted")
+    """Per role: dated jobs, exact median, 90th percentile and maximum age,
+    and the jobs posted after their load; one range-partitioned pass."""
+    out = exact_quantiles(age_hours(jobs), "age_hours",
+                          {"median_age_hours": 0.5, "p90_age_hours": 0.9, "max_age_hours": 1.0},
+                          by=["role_searched"], counts={"future_posted": F.col("_v") < 0})
+    return out.select("role_searched", F.col("n").alias("jobs_dated"), "median_age_hours", "p90_age_hours",
+                      "max_age_hours", "future_posted")
 
 
 # Below this many values a group's quantiles are picked exactly: the sketch's

@@ -49,12 +49,14 @@ def report_work_type_share(jobs: DataFrame) -> DataFrame:
     return sort_by_count(share_of_total(counts, "count", "pct"), "count", ["work_type"])
 
 
-def report_overview(jobs: DataFrame, skills: DataFrame) -> DataFrame:
-    """One row: jobs, distinct skills, distinct cities, distinct roles."""
-    unique_skills = skills.agg(F.count_distinct("skill")).scalar()
-    return jobs.agg(
-        F.count(F.lit(1)).alias("total_jobs"),
-        F.coalesce(unique_skills, F.lit(0)).cast("long").alias("unique_skills"),
+def report_overview(tagged: DataFrame) -> DataFrame:
+    """One row: jobs, distinct skills, distinct cities, distinct roles, from a
+    single pass over the tagged jobs (each job counted on its marker row)."""
+    from .skill_insights import skill_rows_with_job_marker
+    rows = skill_rows_with_job_marker(tagged, "job_city", "role_searched")
+    return rows.agg(
+        F.count_if("_job").alias("total_jobs"),
+        F.count_distinct("skill").alias("unique_skills"),
         F.count_distinct("job_city").alias("cities_covered"),
         F.count_distinct("role_searched").alias("roles_analyzed"))
 
@@ -114,7 +116,7 @@ def run_report_work_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_overview(curated.jobs(spark, data_dir), curated.job_skills(spark, data_dir))
+    return report_overview(curated.tagged(spark, data_dir))
 
 
 def run_report_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ association strength, dictionary coverage and custom dictionaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.matching import is_remote, work_type
@@ -73,16 +73,26 @@ def top_skills_per_company(tagged: DataFrame, k: int = 3) -> DataFrame:
     return best.select("company_name", F.col("rank").cast("int").alias("rank"), "skill", "skill_count")
 
 
+def skill_rows_with_job_marker(tagged: DataFrame, *keep: str) -> DataFrame:
+    """One row per (job, skill), plus one row with a NULL skill for a job
+    without skills; ``_job`` is true on exactly one row per job. Counting
+    jobs and skills from these rows needs a single pass over the jobs."""
+    rows = tagged.select(*keep, F.posexplode_outer("skills_found").alias("_pos", "skill"))
+    return rows.select(*keep, "skill", F.coalesce(F.col("_pos") == 0, F.lit(True)).alias("_job"))
+
+
 def skill_penetration_by_role(tagged: DataFrame) -> DataFrame:
-    """Share of each role's jobs asking for each skill. Two aggregations of
-    the tagged rows joined on the role; the per-role side has one row per
-    role and AQE broadcasts it by measured size."""
-    role_jobs = tagged.groupBy("role_searched").agg(F.count(F.lit(1)).alias("role_jobs"))
-    with_skill = count_by(unnest(tagged, "skills_found", "skill", "role_searched"),
-                          ["role_searched", "skill"], "jobs_with_skill")
-    joined = with_skill.join(role_jobs, with_skill["role_searched"].eqNullSafe(role_jobs["role_searched"]))
-    return joined.select(with_skill["role_searched"], "skill", "jobs_with_skill", "role_jobs",
-                         (F.col("jobs_with_skill") / F.col("role_jobs")).alias("share"))
+    """Share of each role's jobs asking for each skill, in one aggregation:
+    per (role, skill) the jobs with the skill and, on each job's marker row,
+    the role's jobs; a window over the small aggregate (one row per role and
+    skill) spreads the role's total."""
+    rows = skill_rows_with_job_marker(tagged, "role_searched")
+    per = rows.groupBy("role_searched", "skill").agg(F.count("skill").alias("jobs_with_skill"),
+                                                     F.count_if("_job").alias("_jobs"))
+    with_total = per.withColumn("role_jobs", F.sum("_jobs").over(Window.partitionBy("role_searched")))
+    return (with_total.where(F.col("skill").isNotNull())
+            .select("role_searched", "skill", "jobs_with_skill", "role_jobs",
+                    (F.col("jobs_with_skill") / F.col("role_jobs")).alias("share")))
 
 
 def remote_share_by_role(jobs: DataFrame) -> DataFrame:
@@ -123,7 +133,11 @@ def run_skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_skills_of_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skills_of_jobs(curated.job_skills(spark, data_dir), curated.jobs(spark, data_dir))
+    # Both tables derive from the same tagged jobs here, so the semi join's
+    # selection is applied to the jobs before unnesting: one pass, no join.
+    # ``skills_of_jobs`` is the form for stored tables.
+    tagged = curated.tagged(spark, data_dir)
+    return build_job_skills(tagged.where(F.col("role_searched") == "Data Scientist"))
 
 
 def run_work_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
