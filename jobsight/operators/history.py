@@ -29,17 +29,19 @@ def run_date(col: str = "created_at") -> Column:
 
 
 def new_links_per_batch(raw: DataFrame) -> DataFrame:
-    """Per load date: sightings, distinct links and links first seen then."""
-    dated = raw.select(run_date().alias("run_date"), "job_apply_link", "created_at")
-    per_run = dated.groupBy("run_date").agg(F.count(F.lit(1)).alias("sightings"),
-                                            F.count_distinct("job_apply_link").alias("distinct_links"))
-    firsts = (dated.where(F.col("job_apply_link").isNotNull())
-              .groupBy("job_apply_link").agg(F.min("created_at").alias("first_seen"))
-              .groupBy(F.to_date("first_seen").alias("run_date"))
-              .agg(F.count(F.lit(1)).alias("new_links")))
-    return (per_run.join(firsts, "run_date", "left")
-            .select("run_date", "sightings", "distinct_links",
-                    F.coalesce("new_links", F.lit(0)).cast("long").alias("new_links"))
+    """Per load date: sightings, distinct links and links first seen then.
+
+    One scan: rows are first counted per (load date, link), a table with at
+    most one row per link and load, so the window that finds each link's
+    first load is bounded by the number of loads even for a hot link."""
+    per_day_link = (raw.groupBy(run_date().alias("run_date"), "job_apply_link")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("run_date").over(Window.partitionBy("job_apply_link"))
+    marked = per_day_link.withColumn("_first", F.when(F.col("job_apply_link").isNotNull(), first))
+    return (marked.groupBy("run_date")
+            .agg(F.sum("n").cast("long").alias("sightings"),
+                 F.count("job_apply_link").alias("distinct_links"),
+                 F.count_if(F.col("run_date") == F.col("_first")).alias("new_links"))
             .orderBy("run_date"))
 
 

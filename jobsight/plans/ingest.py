@@ -3,6 +3,8 @@ health, the weekly batch refresh and the CSV export of the curated tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,43 +19,48 @@ from ..sources.tables import raw_jobs, response_pages, search_requests, skill_te
 
 class RawHistory:
     """The append-only raw history: a read-only base snapshot plus the
-    batches this store appended, with a ledger of ingested page ids so a
-    rerun never appends a page twice."""
+    batches this store appended.
+
+    Appended rows keep their page_id and position in the same files; readers
+    of raw_jobs use the declared 11-column schema and never read them, and
+    the set of ingested pages is read from them. A batch and its record of
+    ingested pages are therefore one write that commits or fails as a whole,
+    so a rerun after a stop appends no page twice."""
 
     def __init__(self, spark: SparkSession, base: str, root: str):
         self.spark, self.base, self.root = spark, base, root.rstrip("/")
         self.appended = f"{self.root}/raw_jobs_appended"
-        self.ledger = f"{self.root}/ingested_pages"
 
-    def _read(self, path: str, schema) -> DataFrame | None:
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        return self.spark.read.schema(schema).parquet(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def read(self) -> DataFrame:
         base = self.spark.read.schema(schemas.RAW_JOBS).parquet(self.base)
-        extra = self._read(self.appended, schemas.RAW_JOBS)
-        return base if extra is None else base.unionByName(extra)
+        if not self._exists(self.appended):
+            return base
+        extra = self.spark.read.schema(schemas.RAW_JOBS).parquet(self.appended).select(*schemas.RAW_COLUMNS)
+        return base.unionByName(extra)
 
     def ingested_pages(self) -> DataFrame | None:
-        return self._read(self.ledger, "page_id long")
+        if not self._exists(self.appended):
+            return None
+        return self.spark.read.schema("page_id long").parquet(self.appended).select("page_id").distinct()
 
     def append(self, postings: DataFrame) -> tuple[int, DataFrame]:
-        """Append postings (with ids and load time), then record their pages.
-        Returns the number of rows appended, counted during the write, and the
-        batch as written (with page_id and position)."""
+        """Append postings (with ids and load time) in one write. Returns the
+        number of rows appended, counted during the write, and the batch as
+        written (with page_id and position)."""
         obs = Observation("appended")
-        rows = postings.select("page_id", "position", *schemas.RAW_COLUMNS) \
-            .observe(obs, F.count(F.lit(1)).alias("n"))
-        staged = scratch_path(self.spark, "ingest-batch")
-        rows.write.mode("error").parquet(staged)
+        token = os.urandom(6).hex()
+        rows = (postings.select("page_id", "position", *schemas.RAW_COLUMNS)
+                .withColumn("batch", F.lit(token))
+                .observe(obs, F.count(F.lit(1)).alias("n")))
+        rows.write.mode("append").partitionBy("batch").parquet(self.appended)
         n = obs.get["n"]
-        batch = self.spark.read.parquet(staged)
-        batch.select(*schemas.RAW_COLUMNS).write.mode("append").parquet(self.appended)
-        batch.select("page_id").distinct().write.mode("append").parquet(self.ledger)
+        batch = self.spark.read.parquet(f"{self.appended}/batch={token}") if n else \
+            self.spark.createDataFrame([], postings.select("page_id", "position", *schemas.RAW_COLUMNS).schema)
         return n, batch
 
 
@@ -140,7 +147,7 @@ def run_ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, requests = response_pages(spark, data_dir), search_requests(spark, data_dir)
     _, batch = history.append(ingest_postings(pages, requests, history.read(), history.ingested_pages()))
     write_csv(batch, f"{root}/postings_csv")
-    # A rerun finds every page in the ledger and appends nothing.
+    # A rerun finds every page already appended and appends nothing.
     again, _ = history.append(ingest_postings(pages, requests, history.read(), history.ingested_pages()))
     if again:
         raise RuntimeError("a rerun appended pages twice")
