@@ -37,9 +37,8 @@ DEFAULT_TERMS = [
 # Terms shorter than this are never matched.
 MIN_TERM_LENGTH = 2
 
-# Largest dictionary compiled into per-term expressions. The plan grows with
-# the number of terms; a dictionary past this size is refused rather than
-# producing a plan the optimizer cannot handle.
+# Largest dictionary compiled into per-term expressions (the plan grows with
+# the number of terms). Larger dictionaries are matched by a token join.
 MAX_COMPILED_TERMS = 2000
 
 
@@ -65,14 +64,27 @@ def default_terms(skill_terms: DataFrame) -> list[Term]:
                           .select("term_id", "term", "term_group"))
 
 
-def normalised_terms(skill_terms: DataFrame) -> list[Term]:
+def normalised_terms_frame(skill_terms: DataFrame) -> DataFrame:
     """The full dictionary as users entered it, normalised: stripped,
     lower-cased, shorter-than-two dropped, and among equal terms only the
     lowest term_id kept."""
     norm = (skill_terms
             .select("term_id", F.lower(strip_text("term")).alias("term"), "term_group")
             .where(F.length("term") >= MIN_TERM_LENGTH))
-    return _checked_terms(keep_first(norm, ["term"], order="term_id"))
+    return keep_first(norm, ["term"], order="term_id")
+
+
+def normalised_terms(skill_terms: DataFrame) -> list[Term]:
+    return _checked_terms(normalised_terms_frame(skill_terms))
+
+
+def tag_custom(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
+    """Tag with the full normalised dictionary: compiled expressions up to
+    MAX_COMPILED_TERMS terms, the token join beyond."""
+    norm = normalised_terms_frame(skill_terms)
+    if dictionary_size(norm) <= MAX_COMPILED_TERMS:
+        return tag_terms(jobs, _checked_terms(norm))
+    return tag_by_join(jobs, norm.select("term_id", "term"))
 
 
 def terms_frame(spark, terms: Sequence[str]) -> DataFrame:
@@ -158,3 +170,69 @@ def tag_terms(jobs: DataFrame, terms: Sequence[Term]) -> DataFrame:
         f"'skill', {sql_literal(t.term)}) END" for t in usable)
     return (unnest(jobs, F.expr(f"array({cases})"), "m", F.col("id").alias("job_id"))
             .select("job_id", "m.term_id", "m.skill"))
+
+
+# ---- dictionaries of any size -------------------------------------------------
+
+_WORD_RUN_SQL = sql_literal(r"[\p{L}\p{N}_]+")
+
+
+def _regex_quote_sql(col: str) -> str:
+    """Spark SQL for Java's Pattern.quote of a string column."""
+    return f"concat('\\\\Q', replace({col}, '\\\\E', '\\\\E\\\\\\\\E\\\\Q'), '\\\\E')"
+
+
+def tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(job_id, term_id, skill) for a dictionary held as a DataFrame of
+    (term_id, term) with terms already normalised, of any size.
+
+    Every maximal run of word characters inside a term must appear as a whole
+    token of any text the term matches (it is bounded by non-word characters
+    of the term or by the match's own boundaries). So each term is anchored
+    on its longest word run, the descriptions' distinct tokens are joined to
+    the anchors, and only those candidates are verified with the term's
+    boundary regex. The joins are planned by AQE from measured sizes; no
+    side is collected.
+
+    Terms without any word character have no anchor; they are few by nature
+    and go through the compiled path.
+    """
+    runs = f"regexp_extract_all(term, {_WORD_RUN_SQL}, 0)"
+    anchored = terms.selectExpr(
+        "term_id", "term",
+        f"array_max(transform({runs}, r -> named_struct('len', length(r), 'run', r))).run AS anchor",
+        f"concat('(?<![\\\\p{{L}}\\\\p{{N}}_])', {_regex_quote_sql('term')}, '(?![\\\\p{{L}}\\\\p{{N}}_])') "
+        "AS pattern")
+    lowered = _with_lowered(jobs).select(F.col("id").alias("job_id"), F.col(_TEXT).alias("text"))
+    tokens = lowered.select("job_id", F.explode(F.expr(
+        f"array_distinct(regexp_extract_all(text, {_WORD_RUN_SQL}, 0))")).alias("token"))
+    with_anchor = anchored.where(F.col("anchor").isNotNull())
+    candidates = tokens.join(with_anchor, tokens["token"] == with_anchor["anchor"]) \
+        .select("job_id", "term_id", "term", "pattern")
+    verified = (candidates.join(lowered, "job_id")
+                .where(F.col("text").contains(F.col("term")) & F.expr("text RLIKE pattern"))
+                .select("job_id", F.col("term_id").cast("long").alias("term_id"), F.col("term").alias("skill")))
+    unanchored = [Term(r["term_id"], r["term"]) for r in
+                  anchored.where(F.col("anchor").isNull()).select("term_id", "term")
+                  .limit(MAX_COMPILED_TERMS + 1).collect()]
+    if len(unanchored) > MAX_COMPILED_TERMS:
+        raise ValueError("too many terms without any letter, digit or underscore")
+    if unanchored:
+        verified = verified.unionByName(tag_terms(jobs, unanchored))
+    return verified
+
+
+def skill_lists_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``extract_skills`` for a dictionary of any size: each job with the
+    matching terms ordered by term_id (an empty list when none match)."""
+    hits = tag_by_join(jobs, terms)
+    lists = hits.groupBy("job_id").agg(
+        F.expr("transform(array_sort(collect_list(named_struct('id', term_id, 'skill', skill))), "
+               "x -> x.skill)").alias("_found"))
+    out = jobs.join(lists, jobs["id"] == lists["job_id"], "left").drop("job_id")
+    return out.withColumn("skills_found", F.coalesce("_found", F.array().cast("array<string>"))).drop("_found")
+
+
+def dictionary_size(terms: DataFrame, limit: int = MAX_COMPILED_TERMS) -> int:
+    """Number of terms, counted only up to ``limit + 1``."""
+    return len(terms.select("term_id").limit(limit + 1).collect())

@@ -111,3 +111,21 @@ def test_empty_input_keeps_schema(spark):
     empty = spark.createDataFrame([], RAW_JOBS)
     assert clean_full(empty).count() == 0
     assert describe_columns(empty, ["id"]).first()["count"] == 0
+
+
+def test_join_tagger_equals_compiled_tagger(spark):
+    """The token-join path for large dictionaries gives exactly the matches
+    of the compiled path (made-up descriptions with edge cases)."""
+    from jobsight.operators.skills import skill_lists_by_join, tag_by_join
+    texts = ["SQL, Python and more python", "MySQL PL/SQL no-sql", "power bi; Power  BI; data pipeline",
+             "scikit-learn c++ .net", "pyspark sql_x ésql", "", None, "Machine Learning, deep learning"]
+    jobs = spark.createDataFrame(list(enumerate(texts)), "id long, job_description string")
+    extra = [Term(100, "c++"), Term(101, ".net"), Term(102, "learning")]
+    terms = TERMS + extra
+    frame = spark.createDataFrame([(t.term_id, t.term) for t in terms], "term_id long, term string")
+    compiled = sorted(tuple(r) for r in tag_terms(jobs, terms).collect())
+    joined = sorted(tuple(r) for r in tag_by_join(jobs, frame).collect())
+    assert joined == compiled and (3, 100, "c++") in joined and (3, 101, ".net") in joined
+    lists = {r["id"]: r["skills_found"] for r in skill_lists_by_join(jobs, frame).collect()}
+    expected = {r["id"]: r["skills_found"] for r in extract_skills(jobs, terms).collect()}
+    assert lists == expected
