@@ -2,7 +2,7 @@
 folder: the jobs table (full clean of raw_jobs), the jobs tagged with their
 default-dictionary skills, and the job_skills rows.
 
-``CURATED_SQL`` states the same tables in DuckDB SQL; the analyses' reference
+``CURATED_SQL`` states the same tables in DuckDB SQL; the analyses' DuckDB
 SQL builds on it and the tests compare both engines.
 """
 

@@ -130,7 +130,7 @@ def run_approx_distinct_links_by_week(spark: SparkSession, data_dir: str) -> Dat
     return approx_distinct_links_by_week(raw_jobs(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ----------------------------------------
 
 NEW_LINKS_PER_BATCH_SQL = """
 WITH firsts AS (

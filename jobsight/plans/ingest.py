@@ -178,7 +178,7 @@ def run_export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_curated(spark, jobs, skills, scratch_path(spark, "export"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ----------------------------------------
 
 _PAGES_SQL = """
 WITH p AS (SELECT DISTINCT ON (page_id) * FROM response_pages ORDER BY page_id),

@@ -77,7 +77,7 @@ def run_clean_light(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_light(raw_jobs(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ----------------------------------------
 
 def _unpivot_nulls(table: str, value: str) -> str:
     return " UNION ALL ".join(

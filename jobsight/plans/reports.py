@@ -139,7 +139,7 @@ def run_report_work_type_summary(spark: SparkSession, data_dir: str) -> DataFram
     return report_work_type_summary(curated.jobs(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ----------------------------------------
 
 def _pct(part: str, whole: str) -> str:
     return sql_rounded_ratio(part, whole)

@@ -180,7 +180,7 @@ def run_skill_demand_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_demand_by_week(curated.tagged(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ----------------------------------------
 
 EXTRACT_SKILLS_SQL = CURATED_SQL + """
 SELECT j.id, j.role_searched,

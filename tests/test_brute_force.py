@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python over
+"""Queries without DuckDB SQL, checked against brute-force Python over
 small tables, and the approximate queries against their error bounds."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows in Spark and in
+"""Every query that has DuckDB SQL gives the same rows in Spark and in
 DuckDB, over the sf0.01 tables and over the odd tables (NULLs, repeated rows
 and keys)."""
 
@@ -36,7 +36,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name,runner,sql", pairs(), ids=[p[0] for p in pairs()])
-def test_matches_reference_sql(spark, folder, name, runner, sql):
+def test_matches_duckdb_sql(spark, folder, name, runner, sql):
     df = runner(spark, folder)
     drop = OPEN_COLUMNS.get(name, [])
     cols = [c for c in df.columns if c not in drop]
