@@ -4,7 +4,6 @@ statistics, duplicates, the two cleaners and their audit."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import profile
 from ..operators.clean import clean_full, clean_light, dedup_by_identity, normalize_employment_type
