@@ -108,7 +108,9 @@ def strip_sql(expr: str) -> str:
     return f"btrim({expr}, {sql_literal(UNICODE_WHITESPACE)})"
 
 
-def title_sql(expr: str) -> str:
+def _title_by_runs_sql(expr: str) -> str:
+    """Title case by splitting into letter and non-letter runs (a lambda per
+    run, evaluated without generated code)."""
     letters = sql_literal(_LETTER_RUNS)
     first = sql_literal(r"^\p{L}")
     return (f"array_join(transform(regexp_extract_all({expr}, {letters}, 0), "
@@ -116,5 +118,22 @@ def title_sql(expr: str) -> str:
             f"ELSE t END), '')")
 
 
+# Marker put before a letter that follows a non-letter; the text itself must
+# not contain it.
+_MARK = r"\u0001"
+
+
+def title_sql(expr: str) -> str:
+    """Title case with generated code only: lower-case, put the marker and a
+    space before every letter that follows a non-letter, let ``initcap``
+    (which capitalises after spaces and at the start) do the casing, and
+    remove the markers. Text that already holds the marker character takes
+    the run-splitting form, so the result is always the same."""
+    follows_non_letter = sql_literal(r"(\P{L})(?=\p{L})")
+    marked = f"regexp_replace(lower({expr}), {follows_non_letter}, '$1{_MARK} ')"
+    fast = f"replace(initcap({marked}), '{_MARK} ', '')"
+    return f"CASE WHEN instr({expr}, '{_MARK}') > 0 THEN {_title_by_runs_sql(expr)} ELSE {fast} END"
+
+
 def parse_instant_sql(expr: str) -> str:
     return f"CASE WHEN {expr} RLIKE {sql_literal(ISO_INSTANT)} THEN try_to_timestamp({expr}) END"

@@ -35,6 +35,7 @@ def connected_components(raw: DataFrame, max_rounds: int = 200, checkpoint_every
     checkpoint_root(spark)
     edges = key_edges(raw).checkpoint()
     labels = raw.select("id", F.col("id").alias("label"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_label, "key").groupBy("id").agg(F.min("label").alias("pulled"))
@@ -43,6 +44,9 @@ def connected_components(raw: DataFrame, max_rounds: int = 200, checkpoint_every
                        (F.coalesce("pulled", "label") < F.col("label")).alias("_moved")))
         new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
         moved = new.where("_moved").count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.drop("_moved")
         if moved == 0:
             return labels.select("id", F.col("label").alias("cluster_id"))

@@ -43,3 +43,13 @@ class EpochStore:
         if before is not None:
             df = df.where(F.col("epoch") < before)
         return df
+
+
+def run_persisted(handler, batch: DataFrame, epoch: int, *args) -> None:
+    """Call ``handler(*args, batch, epoch)`` with the micro-batch persisted,
+    since handlers read it more than once; release it afterwards."""
+    batch.persist()
+    try:
+        handler(*args, batch, epoch)
+    finally:
+        batch.unpersist()

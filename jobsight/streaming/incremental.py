@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..operators.clean import FULL_RULES, keep_first, normalise
 from ..operators.skills import Term, build_job_skills, extract_skills
 from ..schemas import RAW_COLUMNS, RAW_JOBS
-from .epochs import EpochStore
+from .epochs import EpochStore, run_persisted
 
 JOBS, SKILLS, PROGRESS = "transformed_jobs", "job_skills", "progress"
 
@@ -64,7 +64,7 @@ def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str
     stream = (spark.readStream.schema(RAW_JOBS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: fold_batch(store, terms, df, epoch))
+            .foreachBatch(lambda df, epoch: run_persisted(fold_batch, df, epoch, store, terms))
             .trigger(availableNow=True).start())
 
 

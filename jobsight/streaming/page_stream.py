@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import RESPONSE_PAGES
 from ..sources import pages as P
-from .epochs import EpochStore
+from .epochs import EpochStore, run_persisted
 
 POSTINGS, QUARANTINE, SEEN = "postings", "quarantine", "seen_pages"
 
@@ -34,7 +34,7 @@ def start(spark: SparkSession, landing_dir: str, requests: DataFrame, store_root
     stream = (spark.readStream.schema(RESPONSE_PAGES).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: flatten_batch(store, requests, df, epoch))
+            .foreachBatch(lambda df, epoch: run_persisted(flatten_batch, df, epoch, store, requests))
             .trigger(availableNow=True).start())
 
 

@@ -17,7 +17,7 @@ from ..operators.clean import FULL_RULES, normalise
 from ..operators.skills import Term, extract_skills, unnest
 from ..plans.curated import CURATED_SQL
 from ..schemas import RAW_JOBS
-from .epochs import EpochStore
+from .epochs import EpochStore, run_persisted
 from .incremental import new_survivors
 
 LINKS, COUNTS = "counted_links", "skill_counts"
@@ -37,7 +37,7 @@ def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str
     stream = (spark.readStream.schema(RAW_JOBS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: count_batch(store, terms, df, epoch))
+            .foreachBatch(lambda df, epoch: run_persisted(count_batch, df, epoch, store, terms))
             .trigger(availableNow=True).start())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_instant, week_start
 from ..schemas import RAW_JOBS
-from .epochs import EpochStore
+from .epochs import EpochStore, run_persisted
 
 WEEKS, LATE_ROWS = "weekly_counts", "late_rows"
 
@@ -49,7 +49,7 @@ def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str
     store = EpochStore(spark, store_root)
     stream = spark.readStream.schema(RAW_JOBS).option("maxFilesPerTrigger", 1).parquet(source_dir)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: count_batch(store, delay, df, epoch))
+            .foreachBatch(lambda df, epoch: run_persisted(count_batch, df, epoch, store, delay))
             .trigger(availableNow=True).start())
 
 
