@@ -5,6 +5,11 @@ classic self-join of job_skills on job_id (two shuffles of the skill rows and a
 join whose output is quadratic per job) becomes a narrow generator followed by
 one partially aggregated count. A job with k skills yields k(k-1)/2 pairs,
 at most 741 for the 39 default terms.
+
+The generator is two position-numbered explodes of the sorted list, keeping
+positions i < j; explodes run in generated code, about twice as fast as
+building the pair list with lambda functions. Both are ``outer`` explodes so
+Catalyst infers no ``size() > 0`` filter to push below the tagging.
 """
 
 from __future__ import annotations
@@ -12,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .skills import unnest
 
 
 def pair_list(skills: Column) -> Column:
@@ -26,12 +30,21 @@ def pair_list(skills: Column) -> Column:
             lambda y: F.struct(x.alias("skill1"), y.alias("skill2")))))
 
 
+def _position_pairs(tagged: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows (keep..., i, x, j, y) for every pair of positions of a job's sorted
+    distinct skills; an empty list gives one row with NULL positions."""
+    s = tagged.select(*keep, F.array_sort(F.array_distinct("skills_found")).alias("_s"))
+    a = s.select(*keep, "_s", F.posexplode_outer("_s").alias("_i", "_x"))
+    return a.select(*keep, "_i", "_x", F.posexplode_outer("_s").alias("_j", "_y"))
+
+
 def skill_pairs(tagged: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per job and unordered pair of its skills: job_id, skill1, skill2
     (plus any ``keep`` columns of the job)."""
     keep = keep or []
-    return (unnest(tagged, pair_list(F.col("skills_found")), "p", F.col("id").alias("job_id"), *keep)
-            .select("job_id", *keep, "p.skill1", "p.skill2"))
+    rows = _position_pairs(tagged.withColumnRenamed("id", "job_id"), ["job_id", *keep])
+    return rows.where(F.col("_i") < F.col("_j")).select(
+        "job_id", *keep, F.col("_x").alias("skill1"), F.col("_y").alias("skill2"))
 
 
 def nest_skills(job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -49,20 +62,21 @@ def association_rules(tagged: DataFrame) -> DataFrame:
     """Support, confidence and lift for each ordered pair of skills that occur
     together in at least one job.
 
-    One pass over the jobs: each job emits a marker (NULL, NULL), a (skill,
-    NULL) row per skill and a (skill1, skill2) row per pair, and a single
-    grouped count gives n, every n_x and every pair count. The two small
+    One pass over the jobs: each job emits a (skill, NULL) row per skill and
+    a (skill1, skill2) row per pair (or one NULL row when it has no skill),
+    with one row per job flagged; a single grouped count gives every n_x and
+    pair count, and n is the sum of the flags. The two small
     views of that aggregate (one row per skill, one per pair) are joined on
     the skill; the aggregate's exchange is computed once and reused.
     """
-    skills = F.array_sort(F.array_distinct("skills_found"))
-    singles = F.transform(skills, lambda x: F.struct(x.alias("a"), F.lit(None).cast("string").alias("b")))
-    pairs = F.transform(pair_list(F.col("skills_found")),
-                        lambda p: F.struct(p.getField("skill1").alias("a"), p.getField("skill2").alias("b")))
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b")))
-    rows = tagged.select(F.inline(F.concat(marker, singles, pairs)))
-    counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
-    n = counts.where(F.col("a").isNull()).select("c").scalar()
+    positions = _position_pairs(tagged, [])
+    # i = j: one skill; i < j: a pair; i NULL: a job without skills. Each job
+    # is counted once, on its first position pair (or its NULL row).
+    rows = positions.where(F.col("_i").isNull() | (F.col("_i") <= F.col("_j"))).select(
+        F.col("_x").alias("a"), F.when(F.col("_i") < F.col("_j"), F.col("_y")).alias("b"),
+        (F.col("_i").isNull() | ((F.col("_i") == 0) & (F.col("_j") == 0))).alias("_job"))
+    counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"), F.count_if("_job").alias("_jobs"))
+    n = counts.agg(F.sum("_jobs")).scalar()
     per_skill = counts.where(F.col("a").isNotNull() & F.col("b").isNull()).select("a", F.col("c").alias("n_x"))
     pair_counts = counts.where(F.col("b").isNotNull()).select("a", "b", F.col("c").alias("pair_jobs"))
     both = pair_counts.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "pair_jobs") \
