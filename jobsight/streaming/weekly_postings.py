@@ -26,8 +26,8 @@ DEFAULT_DELAY = timedelta(days=14)
 def count_batch(store: EpochStore, delay: timedelta, batch: DataFrame, epoch: int) -> None:
     events = batch.select("*", parse_instant("posted_date").alias("event_time")) \
         .where(F.col("event_time").isNotNull())
-    # Each epoch's weekly rows also carry the epoch's largest event time, so
-    # the watermark needs no separate state.
+    # Each epoch's weekly rows also carry their largest event time, so the
+    # watermark (the largest over all earlier epochs) needs no separate state.
     earlier = store.read(WEEKS, before=epoch)
     mark = None
     if earlier is not None:
@@ -37,9 +37,9 @@ def count_batch(store: EpochStore, delay: timedelta, batch: DataFrame, epoch: in
     late = F.lit(False) if mark is None else F.col("event_time") < F.lit(mark)
     flagged = events.withColumn("late", late).cache()
     weeks = flagged.groupBy(week_start("event_time").alias("week_start")).agg(
-        F.count_if(~F.col("late")).alias("sightings"), F.count_if(F.col("late")).alias("late_rows"))
-    top_now = flagged.agg(F.max("event_time")).scalar()
-    store.write(WEEKS, epoch, weeks.withColumn("batch_max_event", top_now))
+        F.count_if(~F.col("late")).alias("sightings"), F.count_if(F.col("late")).alias("late_rows"),
+        F.max("event_time").alias("batch_max_event"))
+    store.write(WEEKS, epoch, weeks)
     store.write(LATE_ROWS, epoch, flagged.where(F.col("late")).drop("late"))
     flagged.unpersist()
 
