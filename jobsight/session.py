@@ -37,6 +37,14 @@ def build_session(app_name: str = "jobsight", master: str | None = None,
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC. Posting times are UTC instants and
+    load times are wall-clock values; week boundaries, load dates and ages
+    are defined in UTC, so a session in another zone would shift them."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..session import ensure_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,7 +22,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table as Parquet with its declared schema, so that a wrong
-    column type fails at once and only the columns a plan uses are read."""
+    column type fails at once and only the columns a plan uses are read.
+    The session is pinned to UTC, which the engine's time rules assume."""
+    ensure_utc(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
