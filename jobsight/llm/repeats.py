@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .blocks import group_texts, in_blocks, owner_of, packed, repeated_key, totals, unpacked
+from .tables import with_row
 from .words import Spans, Texts
 
 LENGTH = 200
@@ -182,9 +183,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         send_starts, "owner long, block long, names binary, often binary, asks binary")
     answers = answers.union(starts.groupBy("owner").applyInArrow(compare_starts, "block long, names binary, states binary"))
-    row = texts.schema["row"].dataType.simpleString()
     return grouped.cogroup(answers.groupBy("block")).applyInArrow(
-        cut, f"row {row}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        cut, with_row(texts, "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
 def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from .words import Texts, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def with_row(rows: DataFrame, fields: str) -> StructType:
+    """``fields`` after the column ``row`` of ``rows``, as it is there."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(fields).fields])
+
+
 def measured(rows: DataFrame, text: str, keep: Sequence[str], fields: str,
              measure: Callable[[Texts], dict[str, np.ndarray]]) -> DataFrame:
     """One row per row of ``rows``: ``row``, a struct of the columns ``keep``,
@@ -26,7 +32,7 @@ def measured(rows: DataFrame, text: str, keep: Sequence[str], fields: str,
     """
     source = rows.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(text).alias("text"))
     names = [part.split()[0] for part in fields.split(",")]
-    kinds = to_arrow_schema(rows.sparkSession.createDataFrame([], fields).schema)
+    kinds = to_arrow_schema(StructType.fromDDL(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,6 +42,5 @@ def measured(rows: DataFrame, text: str, keep: Sequence[str], fields: str,
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.StructArray.from_arrays(found, names=names)], ["row", "found"])
 
-    row_type = source.schema["row"].dataType.simpleString()
     found_type = ",".join(f"{n}:{part.split()[1]}" for n, part in zip(names, fields.split(","), strict=True))
-    return source.mapInArrow(run, f"row {row_type}, found struct<{found_type}>")
+    return source.mapInArrow(run, with_row(source, f"found struct<{found_type}>"))
