@@ -49,8 +49,11 @@ def count_words(texts: DataFrame, owners: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(0), 16 << 20):
-                names, counts = np.unique(tokens_of(texts)[1], return_counts=True)
+            found = [np.unique(tokens_of(texts)[1], return_counts=True) for texts in slices(batch.column(0))]
+            if found:
+                names = np.concatenate([f[0] for f in found])
+                counts, _ = totals(names, np.concatenate([f[1] for f in found]))
+                names = np.unique(names)
                 yield from packed(owner_of(names, owners), "owner", {"names": names, "counts": counts}).to_batches()
 
     def count(table: pa.Table) -> pa.Table:

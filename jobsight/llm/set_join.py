@@ -5,9 +5,10 @@ first runs are indexed. Two sets that are alike enough share so many of their
 first runs that most sets can be left out at once: those too few of whose first
 runs occur anywhere else. What is left goes through the index in two steps:
 
-1. Each index list has one leading set, and the others are compared with it
+1. Each index list has a leading set, and the others are compared with it
    alone. A set that is like the leader takes over its group: sets that were
-   both found to be like the leader need no comparison with each other.
+   both found to be like the leader need no comparison with each other. This is
+   done twice, with other leaders the second time.
 2. In each list, sets outside the leader's group are compared with the sets of
    other groups that share enough first runs and whose size allows it. The rest
    of the list is skipped.
@@ -36,6 +37,7 @@ RUN = 5
 PERCENT = 80
 SPARE = 10  # a tenth of a set is indexed beyond what one shared run needs
 COMMON_RUNS = 50_000
+LEADERS = 8
 
 
 def common_runs(docs: DataFrame, run: int = RUN, most: int = COMMON_RUNS) -> np.ndarray:
@@ -72,16 +74,26 @@ def run_sets(texts: Texts, run: int = RUN) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def shared_at_least(size: Column | int) -> Column | int:
-    """How many first runs a set of this size shares with any set like it that
-    isn't smaller."""
-    return 1 + (F.floor(size / SPARE) if isinstance(size, Column) else size // SPARE)
+def first_count(size: int, percent: int) -> int:
+    """How many runs of a set are indexed."""
+    return size - -(-percent * size // 100) + 1 + size // SPARE
+
+
+def shared_at_least(size: Column, other: Column, percent: int) -> Column:
+    """How many first runs two sets of these sizes share if they are alike.
+
+    They have at least ``both`` runs in common. The k-th of these comes at most
+    (size - both) + k places from the front of each set.
+    """
+    both = F.ceil(percent * (size + other) / (100 + percent))
+    unindexed = [F.ceil(percent * n / 100) - 1 - F.floor(n / SPARE) for n in (size, other)]
+    return both - F.greatest(*unindexed)
 
 
 def first_runs(runs: np.ndarray, order: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
     """The first runs of a set in the global order. ``order`` are the common
     runs by hash, and ``place`` is where each comes among them."""
-    count = len(runs) - -(-percent * len(runs) // 100) + shared_at_least(len(runs))
+    count = first_count(len(runs), percent)
     if len(order):
         at = np.minimum(np.searchsorted(order, runs), len(order) - 1)
         rank = np.where(order[at] == runs, place[at] + 1, 0)
@@ -119,7 +131,7 @@ def index_sets(docs: DataFrame, run: int, percent: int) -> DataFrame:
                 firsts = first_runs(runs, order, place, percent)
                 if len(shared):
                     firsts = firsts[shared[np.minimum(np.searchsorted(shared, firsts), len(shared) - 1)] == firsts]
-                possible = len(shared) and len(runs) and len(firsts) >= shared_at_least(percent * len(runs) // 100)
+                possible = len(shared) and len(runs) and len(firsts) > percent * len(runs) // 100 // SPARE
                 names = [int(mix(runs + np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
                 rows.append((len(runs), *names, firsts.view(np.int64) if possible else None,
                              runs.tobytes() if possible else None))
@@ -168,22 +180,36 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     equal = found.groupBy("name1", "name2", "size").agg(F.min("id").alias("leader"))
     copies = found.select("id", "name1", "name2", "size").join(equal, ["name1", "name2", "size"]).select("id", "leader")
     sets = found.join(equal.select(F.col("leader").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    index = sets.select("id", "size", F.explode("firsts").alias("run"))
+    # Of near copies, the original has the fewest runs of its own, and is the best to compare others with.
+    index = sets.select("id", "size", (-100 * F.size("firsts") / F.col("size")).cast("int").alias("own"),
+                        F.explode("firsts").alias("run"))
 
     def fits(a: str, b: str) -> Column:
         return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
-    leads = index.groupBy("run").agg(F.min(F.struct("id", "size")).alias("lead"))
-    led = index.join(leads, "run").where(fits("size", "lead.size") & (F.col("id") != F.col("lead.id")))
-    enough = F.col("shared") >= shared_at_least(F.least("size", "other_size"))
-    first = (led.groupBy(F.col("lead.id").alias("a"), F.col("id").alias("b"), F.col("lead.size").alias("other_size"), "size")
-             .agg(F.count(F.lit(1)).alias("shared")).where(enough).select("a", "b"))
-    links = alike(first, sets, percent).checkpoint()
-
-    groups = components_of_links(links)
-    placed = (index.join(groups, index["id"] == groups["node"], "left")
-              .select("run", "id", "size", F.coalesce("component", "id").alias("group")))
-    lists = (placed.groupBy("run").agg(F.min(F.struct("id", "group"))["group"].alias("lead"),
+    def grouped(links: DataFrame | None) -> DataFrame:
+        """The index with the group of each set so far."""
+        if links is None:
+            return index.withColumn("group", F.col("id"))
+        groups = components_of_links(links)
+        return (index.join(groups, index["id"] == groups["node"], "left")
+                .select(*index.columns, F.coalesce("component", "id").alias("group")))
+
+    def led(placed: DataFrame, order: Column, parts: int) -> DataFrame:
+        """Pairs of a set and the first by ``order`` in its lists, if they
+        share enough of the lists, of which one in ``parts`` has that leader."""
+        leads = placed.groupBy("run").agg(F.min(F.struct(order.alias("order"), "id", "size", "group")).alias("lead"))
+        return (placed.join(leads, "run").where(fits("size", "lead.size") & (F.col("group") != F.col("lead.group")))
+                .groupBy(F.col("lead.id").alias("a"), F.col("id").alias("b"), "size", F.col("lead.size").alias("other"))
+                .agg(F.count(F.lit(1)).alias("shared"))
+                .where(F.col("shared") * parts >= shared_at_least(F.col("size"), F.col("other"), percent)).select("a", "b"))
+
+    links = alike(led(grouped(None), F.col("own"), 1), sets, percent).checkpoint()
+    # Copies of copies may be far from the original, so what is left meets one leader for each part of the lists.
+    chance = F.xxhash64("id", F.pmod(F.xxhash64("run"), F.lit(LEADERS)))
+    links = links.union(alike(led(grouped(links), chance, 2 * LEADERS), sets, percent)).checkpoint()
+    placed = grouped(links)
+    lists = (placed.groupBy("run").agg(F.min(F.struct("own", "id", "group"))["group"].alias("lead"),
                                        F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high"))
     outside = (placed.join(lists, "run").where(F.col("group") != F.col("lead"))
                .select("run", F.col("id").alias("a"), F.col("size").alias("other_size"), F.col("group").alias("other_group"),
@@ -191,9 +217,9 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     rest = (outside.join(placed, "run").where((F.col("group") != F.col("other_group")) & fits("size", "other_size")
                                               & ((F.col("group") == F.col("lead")) | (F.col("a") < F.col("id"))))
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"),
-                    F.least("size", "other_size").alias("size"))
-            .groupBy("a", "b", "size").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= shared_at_least(F.col("size"))).select("a", "b"))
+                    F.least("size", "other_size").alias("size"), F.greatest("size", "other_size").alias("other"))
+            .groupBy("a", "b", "size", "other").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= shared_at_least(F.col("size"), F.col("other"), percent)).select("a", "b"))
     more = alike(rest, sets, percent)
     groups = components_of_links(links.union(more).union(copies.select("leader", "id")))
     return (every.join(groups, every["id"] == groups["node"], "left")
