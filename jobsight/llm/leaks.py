@@ -7,7 +7,9 @@ words of a question, some run of the document lies on a run of the question. In
 each run, numbers, units and names give way to placeholders of their type. Runs
 with equal templates are joined, and those of one question and document that lie
 on one diagonal are counted together. The words behind the placeholders must
-agree: where the question has the same value twice, so has the document.
+agree: where the question has the same value twice, so has the document. Up to
+WINDOW - 1 words at either end of a passage lie in no full run and aren't
+compared.
 
 All of this is built-in Spark functions. Benchmark runs are broadcast only after
 they have been counted; a larger benchmark is joined with a shuffle.
