@@ -1,13 +1,10 @@
 """Connected components of raw sightings.
 
 Rows are linked through shared keys: the apply link, and the identity
-(title, company, city after strip and lower-case, all present). The graph is
-bipartite (row - key), and components are found by min-label propagation:
-each key takes the smallest label of its rows, each row the smallest label
-of its keys, until no label changes. Both steps are grouped minimums, which
-combine map-side, so a hot key (the generic portal link) is reduced before
-it is shuffled. Lineage is cut with reliable checkpoints in the session's
-checkpoint folder.
+(title, company, city after strip and lower-case, all present). Each row is
+linked to the first row with the same key, found by a grouped minimum that
+combines map-side, so a hot key (the generic portal link) gives one link per
+row. The components of these links are the clusters.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_text
-from ..session import checkpoint_root
+from .components import components_of_links
 
 
 def key_edges(raw: DataFrame) -> DataFrame:
@@ -29,25 +26,10 @@ def key_edges(raw: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull())
 
 
-def connected_components(raw: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(raw: DataFrame) -> DataFrame:
     """(id, cluster_id): the smallest id in each row's component."""
-    spark = raw.sparkSession
-    checkpoint_root(spark)
-    edges = key_edges(raw).checkpoint()
-    labels = raw.select("id", F.col("id").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
-        pulled = edges.join(key_label, "key").groupBy("id").agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, "id", "left")
-               .select("id", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.coalesce("pulled", "label") < F.col("label")).alias("_moved")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        moved = new.where("_moved").count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.drop("_moved")
-        if moved == 0:
-            return labels.select("id", F.col("label").alias("cluster_id"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = key_edges(raw)
+    first = edges.groupBy("key").agg(F.min("id").alias("first"))
+    groups = components_of_links(edges.join(first, "key").where("id <> first").select("id", "first"))
+    return (raw.select("id").join(groups, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("cluster_id")))

@@ -29,8 +29,7 @@ def components_of_links(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     one, other = links.columns
-    links = (links.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
-             .where(F.col(f"`{one}`").isNotNull() & F.col(f"`{other}`").isNotNull())
+    links = (links.dropna().select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
              .distinct().checkpoint())
     state = _state(links)
     while True:
@@ -39,9 +38,8 @@ def components_of_links(links: DataFrame) -> DataFrame:
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(smallest).distinct())
-        selves = links.where("a = b")
-        links = small.union(selves).distinct().checkpoint()
+                 .union(smallest.select("a", F.col("m").alias("b"))))
+        links = small.union(links.where("a = b").select("a", F.col("a").alias("b"))).distinct().checkpoint()
         before, state = state, _state(links)
         if state == before:
             return links.union(links.select("b", "b")).groupBy("a").agg(F.min("b").alias("m")).toDF("node", "component")

@@ -14,15 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: Sequence[str], start: Column | int = 1, name: str = "row_no",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: start, start + 1, ... following ``order`` (which should be
     unique, so that the numbering is deterministic)."""
+    checkpoint_root(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * (1 << 33)))
+               .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * (1 << 33))
+             # Stored once: range boundaries are sampled anew each time the rows are dealt out.
+             .checkpoint())
     sizes = local.groupBy(F.col("_pid").alias("_p")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),

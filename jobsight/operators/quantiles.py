@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
                     by: Sequence[str] = (), partitions: int | None = None,
@@ -33,11 +35,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     counts = dict(counts or {})
     by = list(by)
     base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    checkpoint_root(df.sparkSession)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (base.repartitionByRange(n_parts, *by, "_v")
                    .sortWithinPartitions(*by, "_v")
                    .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_row", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33))))
+                   .withColumn("_row", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33)))
+                   # Stored once: range boundaries are sampled anew each time the rows are dealt out.
+                   .checkpoint())
     # Rows of one group are contiguous inside a partition.
     pieces = ordered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_row").alias("_first"),
                                               *[F.count_if(cond).alias(f"_c_{name}") for name, cond in counts.items()])

@@ -9,6 +9,9 @@ import pytest
 import regex
 
 from jobsight.functions.text import UNICODE_WHITESPACE
+from jobsight.operators.components import components_of_links
+from jobsight.operators.numbering import number_rows
+from jobsight.operators.quantiles import exact_quantiles
 from jobsight.plans import history, similarity
 from jobsight.plans.curated import jobs as curated_jobs
 from jobsight.sources.tables import raw_jobs
@@ -110,3 +113,24 @@ def test_role_classifier_beats_majority_on_held_out(spark):
     for r in out:
         counts[r["role_searched"]] = counts.get(r["role_searched"], 0) + 1
     assert acc > max(counts.values()) / len(out)
+
+
+def test_numbering_is_unique_without_exchange_reuse(spark):
+    """Each dealing out of the rows samples its own range boundaries."""
+    rows = spark.range(60_000).selectExpr("id * 7919 % 60013 AS k", "repeat('x', 50) AS pad")
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = number_rows(rows, ["k"], start=5).select("k", "row_no").orderBy("k").collect()
+        median = exact_quantiles(rows, "k", {"q50": 0.5}).first()["q50"]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert [r["row_no"] for r in got] == list(range(5, 60_005))
+    assert median == (got[29_999]["k"] + got[30_000]["k"]) / 2
+
+
+def test_long_chains_are_one_component(spark):
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    apart = spark.createDataFrame([(5000, 5001), (5001, 5001), (7000, None)], "a long, b long")
+    got = {r["node"]: r["component"] for r in components_of_links(chain.union(apart)).collect()}
+    assert got == {**dict.fromkeys(range(1001), 0), 5000: 5000, 5001: 5000}
