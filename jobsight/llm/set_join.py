@@ -10,8 +10,9 @@ runs occur anywhere else. What is left goes through the index in two steps:
    both found to be like the leader need no comparison with each other. This is
    done twice, with other leaders the second time.
 2. In each list, sets outside the leader's group are compared with the sets of
-   other groups that share enough first runs and whose size allows it. The rest
-   of the list is skipped.
+   other groups. A set's place in the list of its own runs tells how many more
+   it can share from there on, and so how large a partner may be. The rest of
+   the list is skipped.
 
 So no link between groups is lost, and a list that holds thousands of near
 copies gives one pair for each and not all their pairs. Equal sets are one set
@@ -90,6 +91,17 @@ def shared_at_least(size: Column, other: Column, percent: int) -> Column:
     return both - F.greatest(*unindexed)
 
 
+def largest_partner(size: Column, left: Column, percent: int) -> Column:
+    """The size of the largest set that may be like a set of this size, if the
+    first run they share is followed by so few others.
+
+    ``left`` counts the set's indexed runs from that one on. The two share no
+    more than these and the runs that are not indexed.
+    """
+    unindexed = F.ceil(percent * size / 100) - 1 - F.floor(size / SPARE)
+    return F.floor((100 + percent) * (unindexed + left) / percent) - size
+
+
 def first_runs(runs: np.ndarray, order: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
     """The first runs of a set in the global order. ``order`` are the common
     runs by hash, and ``place`` is where each comes among them."""
@@ -181,11 +193,9 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     copies = found.select("id", "name1", "name2", "size").join(equal, ["name1", "name2", "size"]).select("id", "leader")
     sets = found.join(equal.select(F.col("leader").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     # Of near copies, the original has the fewest runs of its own, and is the best to compare others with.
-    index = sets.select("id", "size", (-100 * F.size("firsts") / F.col("size")).cast("int").alias("own"),
-                        F.explode("firsts").alias("run"))
-
-    def fits(a: str, b: str) -> Column:
-        return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
+    index = (sets.select("id", "size", F.size("firsts").alias("count"), F.posexplode("firsts").alias("place", "run"))
+             .select("id", "size", (-100 * F.col("count") / F.col("size")).cast("int").alias("own"), "run",
+                     largest_partner(F.col("size"), F.col("count") - F.col("place"), percent).cast("int").alias("most")))
 
     def grouped(links: DataFrame | None) -> DataFrame:
         """The index with the group of each set so far."""
@@ -199,7 +209,8 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
         """Pairs of a set and the first by ``order`` in its lists, if they
         share enough of the lists, of which one in ``parts`` has that leader."""
         leads = placed.groupBy("run").agg(F.min(F.struct(order.alias("order"), "id", "size", "group")).alias("lead"))
-        return (placed.join(leads, "run").where(fits("size", "lead.size") & (F.col("group") != F.col("lead.group")))
+        fits = f"100 * least(size, lead.size) >= {percent} * greatest(size, lead.size)"
+        return (placed.join(leads, "run").where(f"{fits} and group <> lead.group")
                 .groupBy(F.col("lead.id").alias("a"), F.col("id").alias("b"), "size", F.col("lead.size").alias("other"))
                 .agg(F.count(F.lit(1)).alias("shared"))
                 .where(F.col("shared") * parts >= shared_at_least(F.col("size"), F.col("other"), percent)).select("a", "b"))
@@ -210,16 +221,18 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     links = links.union(alike(led(grouped(links), chance, 2 * LEADERS), sets, percent)).checkpoint()
     placed = grouped(links)
     lists = (placed.groupBy("run").agg(F.min(F.struct("own", "id", "group"))["group"].alias("lead"),
-                                       F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high"))
-    outside = (placed.join(lists, "run").where(F.col("group") != F.col("lead"))
-               .select("run", F.col("id").alias("a"), F.col("size").alias("other_size"), F.col("group").alias("other_group"),
-                       "lead"))
-    rest = (outside.join(placed, "run").where((F.col("group") != F.col("other_group")) & fits("size", "other_size")
-                                              & ((F.col("group") == F.col("lead")) | (F.col("a") < F.col("id"))))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"),
-                    F.least("size", "other_size").alias("size"), F.greatest("size", "other_size").alias("other"))
-            .groupBy("a", "b", "size", "other").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= shared_at_least(F.col("size"), F.col("other"), percent)).select("a", "b"))
+                                       F.min("group").alias("low"), F.max("group").alias("high"),
+                                       F.min("size").alias("least")).where("low <> high"))
+    outside = (placed.join(lists, "run").where("group <> lead and most >= least")
+               .select("run", F.col("id").alias("a"), F.col("size").alias("other_size"), F.col("most").alias("other_most"),
+                       F.col("group").alias("other_group"), "lead"))
+    rest = (outside.join(placed, "run").where("group <> other_group and size <= other_most and other_size <= most"
+                                              " and (group = lead or a < id)")
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+            .join(sets.select(F.col("id").alias("a"), "size", F.col("firsts").alias("one")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("firsts").alias("other")), "b")
+            .where(F.size(F.array_intersect("one", "other")) >= shared_at_least(F.col("size"), F.col("other_size"), percent))
+            .select("a", "b"))
     more = alike(rest, sets, percent)
     groups = components_of_links(links.union(more).union(copies.select("leader", "id")))
     return (every.join(groups, every["id"] == groups["node"], "left")
