@@ -45,7 +45,8 @@ def fit(train: DataFrame, label: str = "role_searched", max_iter: int = 50) -> P
 
 def predict(model: PipelineModel, jobs: DataFrame) -> DataFrame:
     labels = model.stages[0].labels
-    scored = model.transform(with_text(jobs))
+    # Roles that training never saw have no label, so the indexer would drop their postings.
+    scored = PipelineModel(model.stages[1:]).transform(with_text(jobs))
     to_role = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=labels)
     out = to_role.transform(scored)
     return out.withColumn("confidence", F.array_max(vector_to_array("probability")))

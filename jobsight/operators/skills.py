@@ -4,67 +4,30 @@ A term matches when it occurs in the lower-cased description with no Unicode
 letter, number or underscore directly before or after it. Each term is tested
 on its own, so overlapping terms all match, and a term counts once per job.
 
-The dictionary is a small, user-maintained parameter. It is read once on the
-driver (its size is checked) and compiled into one native expression per term,
-so tagging is a narrow projection with no shuffle and no Python worker.
+The dictionary is a table that users maintain; it does not grow with the jobs.
+A scalar subquery gathers it into one array, and each description keeps the
+entries that match it. So tagging is a narrow projection, the same for a
+dictionary of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.matching import term_pattern
-from ..functions.text import sql_literal, strip_text
+from ..functions.text import strip_text
 from .clean import keep_first
 
-# The default dictionary, in dictionary order: languages, data-engineering
-# tools, databases, cloud, analysis tools, machine learning, other tools.
-DEFAULT_TERMS = [
-    "python", "sql", "java", "scala",
-    "airflow", "spark", "kafka", "docker", "kubernetes", "dbt",
-    "postgresql", "mysql", "mongodb", "cassandra", "redis", "snowflake",
-    "aws", "azure", "gcp", "redshift", "bigquery", "databricks",
-    "pandas", "numpy", "matplotlib", "seaborn", "tableau", "power bi",
-    "machine learning", "deep learning", "tensorflow", "pytorch", "scikit-learn",
-    "git", "linux", "rest api", "etl", "data pipeline", "excel",
-]
-
 # Terms shorter than this are never matched.
 MIN_TERM_LENGTH = 2
 
-# Largest dictionary compiled into per-term expressions (the plan grows with
-# the number of terms). Larger dictionaries are matched by a token join.
-MAX_COMPILED_TERMS = 2000
-
-
-@dataclass(frozen=True)
-class Term:
-    term_id: int
-    term: str
-    term_group: str | None = None
 
+def default_terms(skill_terms: DataFrame) -> DataFrame:
+    """The default dictionary rows (``in_default``)."""
+    return skill_terms.where("in_default").select("term_id", "term", "term_group")
 
-def _checked_terms(terms_df: DataFrame) -> list[Term]:
-    """Read the dictionary in one bounded job (at most MAX_COMPILED_TERMS + 1
-    rows ever reach the driver) and order it by term_id there."""
-    rows = terms_df.select("term_id", "term", "term_group").limit(MAX_COMPILED_TERMS + 1).collect()
-    if len(rows) > MAX_COMPILED_TERMS:
-        raise ValueError(f"dictionary has more than {MAX_COMPILED_TERMS} terms; split it or raise the limit")
-    return sorted((Term(r["term_id"], r["term"], r["term_group"]) for r in rows), key=lambda t: t.term_id)
 
-
-def default_terms(skill_terms: DataFrame) -> list[Term]:
-    """The default dictionary rows (``in_default``), in term_id order."""
-    return _checked_terms(skill_terms.where(F.col("in_default"))
-                          .select("term_id", "term", "term_group"))
-
-
-def normalised_terms_frame(skill_terms: DataFrame) -> DataFrame:
+def normalised_terms(skill_terms: DataFrame) -> DataFrame:
     """The full dictionary as users entered it, normalised: stripped,
     lower-cased, shorter-than-two dropped, and among equal terms only the
     lowest term_id kept."""
@@ -74,65 +37,29 @@ def normalised_terms_frame(skill_terms: DataFrame) -> DataFrame:
     return keep_first(norm, ["term"], order="term_id")
 
 
-def normalised_terms(skill_terms: DataFrame) -> list[Term]:
-    return _checked_terms(normalised_terms_frame(skill_terms))
-
-
-def tag_custom(jobs: DataFrame, skill_terms: DataFrame) -> DataFrame:
-    """Tag with the full normalised dictionary: compiled expressions up to
-    MAX_COMPILED_TERMS terms, the token join beyond."""
-    norm = normalised_terms_frame(skill_terms)
-    if dictionary_size(norm) <= MAX_COMPILED_TERMS:
-        return tag_terms(jobs, _checked_terms(norm))
-    return tag_by_join(jobs, norm.select("term_id", "term"))
-
-
-def terms_frame(spark, terms: Sequence[str]) -> DataFrame:
-    """A skill_terms-shaped frame for a plain list of default terms."""
-    rows = [(i + 1, t, None, True) for i, t in enumerate(terms)]
-    return spark.createDataFrame(rows, "term_id long, term string, term_group string, in_default boolean")
-
-
-_TEXT = "_lowered_description"
-
-
-def _with_lowered(jobs: DataFrame) -> DataFrame:
-    """Lower-case the description once, in its own projection; the per-term
-    tests then read that column instead of each lower-casing the text again
-    (Catalyst keeps the projection because the expression is not trivial and
-    is referenced many times)."""
-    return jobs.withColumn(_TEXT, F.lower(F.col("job_description")))
-
+def _with_matches(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``jobs`` with ``_matches``: the entries (term_id, skill, text, pattern)
+    of the dictionary that match the description, in term_id order; empty for
+    a NULL description. Of terms that are equal in lower case, the lowest
+    term_id counts."""
+    quoted = F.replace("text", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}_])"))
+    entries = (terms.where(F.length("term") >= MIN_TERM_LENGTH).groupBy(F.lower("term").alias("text"))
+               .agg(F.min(F.struct("term_id", "term")).alias("first"))
+               .select("first.term_id", F.col("first.term").alias("skill"), "text", pattern.alias("pattern")))
+    dictionary = entries.agg(F.array_sort(F.collect_list(F.struct("term_id", "skill", "text", "pattern")))).scalar()
+    # The text is lowered once, in its own projection. The test for the plain
+    # term spares most descriptions the pattern.
+    lowered = jobs.select("*", F.lower(F.coalesce("job_description", F.lit(""))).alias("_text"),
+                          dictionary.alias("_dictionary"))
+    found = F.filter("_dictionary", lambda t: F.col("_text").contains(t["text"]) & F.regexp_like("_text", t["pattern"]))
+    return lowered.withColumn("_matches", found).drop("_text", "_dictionary")
 
-def _hit_sql(text: str, term: str) -> str:
-    """Whole-word test of ``term`` on the lower-cased column ``text``; the
-    byte-level ``contains`` guard skips the regex (and its conversion of the
-    text to a Java string) for descriptions that lack the term."""
-    return f"(contains({text}, {sql_literal(term)}) AND {text} RLIKE {sql_literal(term_pattern(term))})"
 
-
-def skills_found(terms: Sequence[Term], text: str) -> Column:
-    """Array of the terms that match column ``text`` (already lower-cased), in
-    dictionary order, each once; never NULL.
-
-    One SQL expression for the whole dictionary: a CASE per term inside an
-    array, then ``array_except`` with a NULL to drop non-matches and repeats
-    in order. Unlike the lambda-based ``array_compact``, ``array_except`` has
-    generated code, so the projection stays inside whole-stage codegen.
-    """
-    usable = [t for t in terms if t.term is not None and len(t.term) >= MIN_TERM_LENGTH]
-    if not usable:
-        return F.array().cast(T.ArrayType(T.StringType()))
-    cases = ", ".join(f"CASE WHEN {_hit_sql(text, t.term.lower())} THEN {sql_literal(t.term)} END"
-                      for t in usable)
-    return F.expr(f"array_except(array({cases}), array(CAST(NULL AS STRING)))")
-
-
-def extract_skills(jobs: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Add ``skills_found`` to every job (an empty list when nothing matches)."""
-    return (_with_lowered(jobs)
-            .withColumn("skills_found", skills_found(terms, _TEXT))
-            .drop(_TEXT))
+def extract_skills(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``skills_found`` to every job: the ``terms`` (term_id, term) that
+    match, each once, in dictionary order (an empty list when nothing matches)."""
+    return _with_matches(jobs, terms).withColumn("skills_found", F.col("_matches.skill")).drop("_matches")
 
 
 def unnest(df: DataFrame, items: Column | str, name: str, *keep: Column | str) -> DataFrame:
@@ -157,82 +84,7 @@ def build_job_skills(tagged: DataFrame) -> DataFrame:
     return rows.select("job_id", "job_title", "company_name", "skill", "role_searched")
 
 
-def tag_terms(jobs: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """(job_id, term_id, skill) for every match of a normalised dictionary."""
-    usable = [t for t in terms if len(t.term) >= MIN_TERM_LENGTH]
-    jobs = _with_lowered(jobs)
-    if not usable:
-        return jobs.select(F.col("id").alias("job_id"), F.lit(None).cast("long").alias("term_id"),
-                           F.lit(None).cast("string").alias("skill")).where(F.lit(False))
-    # unnest drops the NULL entries of terms that did not match.
-    cases = ", ".join(
-        f"CASE WHEN {_hit_sql(_TEXT, t.term)} THEN named_struct('term_id', CAST({int(t.term_id)} AS BIGINT), "
-        f"'skill', {sql_literal(t.term)}) END" for t in usable)
-    return (unnest(jobs, F.expr(f"array({cases})"), "m", F.col("id").alias("job_id"))
+def tag_terms(jobs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(job_id, term_id, skill) for every match of the ``terms``."""
+    return (unnest(_with_matches(jobs, terms), "_matches", "m", F.col("id").alias("job_id"))
             .select("job_id", "m.term_id", "m.skill"))
-
-
-# ---- dictionaries of any size -------------------------------------------------
-
-_WORD_RUN_SQL = sql_literal(r"[\p{L}\p{N}_]+")
-
-
-def _regex_quote_sql(col: str) -> str:
-    """Spark SQL for Java's Pattern.quote of a string column."""
-    return f"concat('\\\\Q', replace({col}, '\\\\E', '\\\\E\\\\\\\\E\\\\Q'), '\\\\E')"
-
-
-def tag_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(job_id, term_id, skill) for a dictionary held as a DataFrame of
-    (term_id, term) with terms already normalised, of any size.
-
-    Every maximal run of word characters inside a term must appear as a whole
-    token of any text the term matches (it is bounded by non-word characters
-    of the term or by the match's own boundaries). So each term is anchored
-    on its longest word run, the descriptions' distinct tokens are joined to
-    the anchors, and only those candidates are verified with the term's
-    boundary regex. The joins are planned by AQE from measured sizes; no
-    side is collected.
-
-    Terms without any word character have no anchor; they are few by nature
-    and go through the compiled path.
-    """
-    runs = f"regexp_extract_all(term, {_WORD_RUN_SQL}, 0)"
-    anchored = terms.selectExpr(
-        "term_id", "term",
-        f"array_max(transform({runs}, r -> named_struct('len', length(r), 'run', r))).run AS anchor",
-        f"concat('(?<![\\\\p{{L}}\\\\p{{N}}_])', {_regex_quote_sql('term')}, '(?![\\\\p{{L}}\\\\p{{N}}_])') "
-        "AS pattern")
-    lowered = _with_lowered(jobs).select(F.col("id").alias("job_id"), F.col(_TEXT).alias("text"))
-    tokens = lowered.select("job_id", F.explode(F.expr(
-        f"array_distinct(regexp_extract_all(text, {_WORD_RUN_SQL}, 0))")).alias("token"))
-    with_anchor = anchored.where(F.col("anchor").isNotNull())
-    candidates = tokens.join(with_anchor, tokens["token"] == with_anchor["anchor"]) \
-        .select("job_id", "term_id", "term", "pattern")
-    verified = (candidates.join(lowered, "job_id")
-                .where(F.col("text").contains(F.col("term")) & F.expr("text RLIKE pattern"))
-                .select("job_id", F.col("term_id").cast("long").alias("term_id"), F.col("term").alias("skill")))
-    unanchored = [Term(r["term_id"], r["term"]) for r in
-                  anchored.where(F.col("anchor").isNull()).select("term_id", "term")
-                  .limit(MAX_COMPILED_TERMS + 1).collect()]
-    if len(unanchored) > MAX_COMPILED_TERMS:
-        raise ValueError("too many terms without any letter, digit or underscore")
-    if unanchored:
-        verified = verified.unionByName(tag_terms(jobs, unanchored))
-    return verified
-
-
-def skill_lists_by_join(jobs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``extract_skills`` for a dictionary of any size: each job with the
-    matching terms ordered by term_id (an empty list when none match)."""
-    hits = tag_by_join(jobs, terms)
-    lists = hits.groupBy("job_id").agg(
-        F.expr("transform(array_sort(collect_list(named_struct('id', term_id, 'skill', skill))), "
-               "x -> x.skill)").alias("_found"))
-    out = jobs.join(lists, jobs["id"] == lists["job_id"], "left").drop("job_id")
-    return out.withColumn("skills_found", F.coalesce("_found", F.array().cast("array<string>"))).drop("_found")
-
-
-def dictionary_size(terms: DataFrame, limit: int = MAX_COMPILED_TERMS) -> int:
-    """Number of terms, counted only up to ``limit + 1``."""
-    return len(terms.select("term_id").limit(limit + 1).collect())

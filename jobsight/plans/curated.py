@@ -9,12 +9,10 @@ SQL builds on it and the tests compare both engines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.text import UNICODE_WHITESPACE
 from ..operators.clean import clean_full
-from ..operators.skills import (MAX_COMPILED_TERMS, MIN_TERM_LENGTH, build_job_skills, default_terms,
-                                dictionary_size, extract_skills, skill_lists_by_join)
+from ..operators.skills import build_job_skills, default_terms, extract_skills
 from ..sources.tables import raw_jobs, skill_terms
 
 
@@ -31,11 +29,7 @@ def tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     derived from the job row, so the join would only shuffle both sides to
     recover columns the row already carries.
     """
-    dictionary = skill_terms(spark, data_dir)
-    defaults = dictionary.where(F.col("in_default") & (F.length("term") >= MIN_TERM_LENGTH))
-    if dictionary_size(defaults) > MAX_COMPILED_TERMS:
-        return skill_lists_by_join(jobs(spark, data_dir), defaults.select("term_id", F.lower("term").alias("term")))
-    return extract_skills(jobs(spark, data_dir), default_terms(dictionary))
+    return extract_skills(jobs(spark, data_dir), default_terms(skill_terms(spark, data_dir)))
 
 
 def job_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..functions.matching import is_remote, work_type
 from ..functions.text import week_start
 from ..operators.counting import count_by, rounded_ratio, top_k_per_group
 from ..operators.pairs import association_rules, skill_pairs
-from ..operators.skills import build_job_skills, tag_custom, unnest
+from ..operators.skills import build_job_skills, normalised_terms, tag_terms, unnest
 from ..sources.tables import skill_terms
 from . import curated
 from .curated import CURATED_SQL, sql_rounded_ratio, sql_term_match, sql_strip
@@ -173,7 +173,7 @@ def run_remote_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tag_custom_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_custom(curated.jobs(spark, data_dir), skill_terms(spark, data_dir))
+    return tag_terms(curated.jobs(spark, data_dir), normalised_terms(skill_terms(spark, data_dir)))
 
 
 def run_skill_demand_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def classify_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
                             F.lit(True).alias("_known"))
     joined = pages.join(roles, pages["request_id"] == roles["_rid"], "left")
     is_object = F.json_object_keys("body").isNotNull()
-    parsed = F.when(is_object, F.from_json("body", RESPONSE_BODY))
+    parsed = F.when(is_object, F.from_json("body", "data array<string>"))
     staged = joined.select("page_id", "request_id", "fetched_at", "http_status", "body",
                            F.col("_role").alias("role_searched"),
                            F.coalesce(F.col("_known"), F.lit(False)).alias("_known"),
@@ -64,12 +64,14 @@ def classify_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
 
 def flatten_postings(classified: DataFrame) -> DataFrame:
     """One row per element of each good page's ``data``, with its zero-based
-    position. ``posexplode_outer`` plus a filter keeps Catalyst from pushing
+    position. Each element is parsed by itself: one that is no object gives a
+    posting without fields, and the others are kept. ``posexplode_outer`` plus a filter keeps Catalyst from pushing
     an inferred ``size(data) > 0`` below the JSON parse (which would parse
     every body twice)."""
     good = classified.where(F.col("reason").isNull())
     rows = (good.select("page_id", "role_searched", F.posexplode_outer("data").alias("position", "p"))
                 .where(F.col("position").isNotNull()))
+    rows = rows.withColumn("p", F.from_json("p", RESPONSE_BODY["data"].dataType.elementType))
     return rows.select("page_id", F.col("position").cast("int").alias("position"), "role_searched",
                        *[F.col("p").getField(src).alias(dst) for src, dst in FIELD_MAP])
 

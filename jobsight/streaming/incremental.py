@@ -18,13 +18,12 @@ the anti join against the written survivors has neither problem.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clean import FULL_RULES, keep_first, normalise
-from ..operators.skills import Term, build_job_skills, extract_skills
+from ..operators.skills import build_job_skills, extract_skills
 from ..schemas import RAW_COLUMNS, RAW_JOBS
 from .epochs import EpochStore, run_persisted
 
@@ -40,7 +39,7 @@ def new_survivors(batch: DataFrame, earlier: DataFrame | None, key: str = "job_a
     return firsts.join(seen, firsts[key].eqNullSafe(seen["_seen"]), "left_anti")
 
 
-def fold_batch(store: EpochStore, terms: Sequence[Term], batch: DataFrame, epoch: int) -> None:
+def fold_batch(store: EpochStore, terms: DataFrame, batch: DataFrame, epoch: int) -> None:
     progress = store.read(PROGRESS, before=epoch)
     done = progress.agg(F.max("max_id")).first()[0] if progress is not None else None
     stats = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -56,7 +55,7 @@ def fold_batch(store: EpochStore, terms: Sequence[Term], batch: DataFrame, epoch
     store.write(PROGRESS, epoch, spark.createDataFrame([(int(stats["hi"]),)], "max_id long"))
 
 
-def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str, terms: Sequence[Term],
+def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str, terms: DataFrame,
           files_per_batch: int = 1):
     """Start the refresh over Parquet files landing in ``source_dir``; each
     trigger takes ``files_per_batch`` new files. Returns the running query."""

@@ -8,13 +8,12 @@ so a replayed epoch replaces its own contribution.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clean import FULL_RULES, normalise
-from ..operators.skills import Term, extract_skills, unnest
+from ..operators.skills import extract_skills, unnest
 from ..plans.curated import CURATED_SQL
 from ..schemas import RAW_JOBS
 from .epochs import EpochStore, run_persisted
@@ -23,7 +22,7 @@ from .incremental import new_survivors
 LINKS, COUNTS = "counted_links", "skill_counts"
 
 
-def count_batch(store: EpochStore, terms: Sequence[Term], batch: DataFrame, epoch: int) -> None:
+def count_batch(store: EpochStore, terms: DataFrame, batch: DataFrame, epoch: int) -> None:
     survivors = new_survivors(batch, store.read(LINKS, before=epoch))
     store.write(LINKS, epoch, survivors.select("job_apply_link"))
     tagged = extract_skills(normalise(survivors, FULL_RULES), terms)
@@ -31,7 +30,7 @@ def count_batch(store: EpochStore, terms: Sequence[Term], batch: DataFrame, epoc
     store.write(COUNTS, epoch, counts)
 
 
-def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str, terms: Sequence[Term],
+def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str, terms: DataFrame,
           files_per_batch: int = 1):
     store = EpochStore(spark, store_root)
     stream = (spark.readStream.schema(RAW_JOBS).option("maxFilesPerTrigger", files_per_batch)

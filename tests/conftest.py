@@ -8,7 +8,9 @@ import os
 import duckdb
 import pytest
 
+from jobsight.operators.skills import default_terms
 from jobsight.session import build_session
+from jobsight.sources.tables import skill_terms
 
 TABLES = ["raw_jobs", "search_requests", "response_pages", "skill_terms"]
 
@@ -27,6 +29,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def terms(spark):
+    """The default skill dictionary."""
+    return default_terms(skill_terms(spark, f"{data_root()}/sf0.001"))
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

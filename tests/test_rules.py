@@ -8,14 +8,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import parse_instant, strip_text, title_case
+from jobsight.operators.classifier import fit, predict
 from jobsight.operators.clean import clean_full, clean_light, keep_first
 from jobsight.operators.counting import rounded_ratio
 from jobsight.operators.pairs import skill_pairs
 from jobsight.operators.profile import describe_columns, duplicate_keys
-from jobsight.operators.skills import DEFAULT_TERMS, Term, extract_skills, normalised_terms, tag_terms
+from jobsight.operators.skills import build_job_skills, extract_skills, normalised_terms, tag_terms
 from jobsight.schemas import RAW_JOBS
-
-TERMS = [Term(i + 1, t) for i, t in enumerate(DEFAULT_TERMS)]
+from jobsight.sources.pages import classify_pages, flatten_postings
 
 
 def raw_row(i, link=None, role="Data Engineer", title="t", city="c", country="IN", desc="", posted=None,
@@ -66,17 +66,17 @@ def test_country_and_city_rules(spark):
     assert light == {1: ("IN", "Pune"), 2: ("India", "Unknown"), 3: ("IN", "")}
 
 
-def tags(spark, *texts):
+def tags(spark, terms, *texts):
     rows = [(i, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id long, job_description string")
-    return [r["skills_found"] for r in extract_skills(df, TERMS).orderBy("id").collect()]
+    return [r["skills_found"] for r in extract_skills(df, terms).orderBy("id").collect()]
 
 
-def test_skill_matching_boundaries(spark):
-    assert tags(spark, "SQL, Python and more python") == [["python", "sql"]]
-    assert tags(spark, "MySQL", "PL/SQL", "no-sql", "Python’s") == [["mysql"], ["sql"], ["sql"], ["python"]]
-    assert tags(spark, "pyspark github excellent powerbi sql_x sql2 ésql", "", None) == [[], [], []]
-    assert tags(spark, "power  bi and data pipelines", "Power BI; data pipeline") == [[], ["power bi", "data pipeline"]]
+def test_skill_matching_boundaries(spark, terms):
+    assert tags(spark, terms, "SQL, Python and more python") == [["python", "sql"]]
+    assert tags(spark, terms, "MySQL", "PL/SQL", "no-sql", "Python’s") == [["mysql"], ["sql"], ["sql"], ["python"]]
+    assert tags(spark, terms, "pyspark github excellent powerbi sql_x sql2 ésql", "", None) == [[], [], []]
+    assert tags(spark, terms, "power  bi and data pipelines", "Power BI; data pipeline") == [[], ["power bi", "data pipeline"]]
 
 
 def test_custom_terms_normalised(spark):
@@ -84,7 +84,7 @@ def test_custom_terms_normalised(spark):
                                    (4, "looker", "a", False), (5, "Looker", "a", False), (6, "", "t", False)],
                                   "term_id long, term string, term_group string, in_default boolean")
     norm = normalised_terms(terms)
-    assert [(t.term_id, t.term) for t in norm] == [(1, "c++"), (3, "go"), (4, "looker")]
+    assert [(t.term_id, t.term) for t in norm.orderBy("term_id").collect()] == [(1, "c++"), (3, "go"), (4, "looker")]
     jobs = spark.createDataFrame([(1, "We use C++, Go and Looker"), (2, "good looking")],
                                  "id long, job_description string")
     got = sorted(tuple(r) for r in tag_terms(jobs, norm).collect())
@@ -113,19 +113,32 @@ def test_empty_input_keeps_schema(spark):
     assert describe_columns(empty, ["id"]).first()["count"] == 0
 
 
-def test_join_tagger_equals_compiled_tagger(spark):
-    """The token-join path for large dictionaries gives exactly the matches
-    of the compiled path (made-up descriptions with edge cases)."""
-    from jobsight.operators.skills import skill_lists_by_join, tag_by_join
-    texts = ["SQL, Python and more python", "MySQL PL/SQL no-sql", "power bi; Power  BI; data pipeline",
-             "scikit-learn c++ .net", "pyspark sql_x ésql", "", None, "Machine Learning, deep learning"]
-    jobs = spark.createDataFrame(list(enumerate(texts)), "id long, job_description string")
-    extra = [Term(100, "c++"), Term(101, ".net"), Term(102, "learning")]
-    terms = TERMS + extra
-    frame = spark.createDataFrame([(t.term_id, t.term) for t in terms], "term_id long, term string")
-    compiled = sorted(tuple(r) for r in tag_terms(jobs, terms).collect())
-    joined = sorted(tuple(r) for r in tag_by_join(jobs, frame).collect())
-    assert joined == compiled and (3, 100, "c++") in joined and (3, 101, ".net") in joined
-    lists = {r["id"]: r["skills_found"] for r in skill_lists_by_join(jobs, frame).collect()}
-    expected = {r["id"]: r["skills_found"] for r in extract_skills(jobs, terms).collect()}
-    assert lists == expected
+def test_large_dictionary_with_odd_terms(spark):
+    """2,500 terms, some repeated or made of signs, over made-up descriptions."""
+    texts = ["SQL and c++ or .net", "term7 term2499, MYSQL", r"a\Eb (x", "", None]
+    jobs = spark.createDataFrame([(i, "t", "c", "r", t) for i, t in enumerate(texts)],
+                                 "id long, job_title string, company_name string, role_searched string, job_description string")
+    words = ["sql", "c++", ".net", r"a\Eb", "(x", "SQL", "sql", None, "", "x"] + [f"term{i}" for i in range(2500)]
+    terms = spark.createDataFrame(list(enumerate(words)), "term_id long, term string")
+    rows = build_job_skills(extract_skills(jobs, terms)).select("job_id", "skill").collect()
+    assert sorted(map(tuple, rows)) == [(0, ".net"), (0, "c++"), (0, "sql"), (1, "term2499"), (1, "term7"),
+                                        (2, "(x"), (2, r"a\Eb")]
+    assert extract_skills(jobs, terms.limit(0)).where("size(skills_found) = 0").count() == len(texts)
+
+
+def test_page_elements_parse_one_by_one(spark):
+    """A made-up page with an element that is no object keeps the others."""
+    pages = spark.createDataFrame([(1, 1, None, 200, '{"data": [{"job_title": "a"}, 5, {"job_title": "b"}]}')],
+                                  "page_id long, request_id long, fetched_at timestamp, http_status int, body string")
+    requests = spark.createDataFrame([(1, "r")], "request_id long, role_searched string")
+    rows = flatten_postings(classify_pages(pages, requests)).select("position", "job_title").collect()
+    assert sorted(map(tuple, rows)) == [(0, "a"), (1, None), (2, "b")]
+
+
+def test_classifier_scores_roles_it_never_saw(spark):
+    jobs = spark.createDataFrame([(i, "engineer" if i % 2 else "analyst", "a b", "E" if i % 2 else "A") for i in range(20)]
+                                 + [(99, "engineer", None, "new")],
+                                 "id long, job_title string, job_description string, role_searched string")
+    scored = predict(fit(jobs.where("id < 99"), max_iter=5), jobs)
+    assert scored.count() == 21
+    assert scored.where("id = 99").first()["predicted_role"] == "E"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from jobsight import schemas
 from jobsight.operators.history import merge_lifetime
 from jobsight.operators.relational import exclude_value, rename_columns
-from jobsight.operators.skills import DEFAULT_TERMS, Term
 from jobsight.sources import jdbc, pages as P
 from jobsight.sources.csv_io import read_csv, write_csv
 from jobsight.sources.search_api import ReplayTransport, fetch_pages, request_grid
@@ -104,9 +103,8 @@ def test_lifetime_replay_changes_nothing(spark, tmp_path):
     assert got == {"a": (2, 2), "b": (1, 1)}
 
 
-def test_incremental_fold_replay_and_order(spark, tmp_path):
+def test_incremental_fold_replay_and_order(spark, tmp_path, terms):
     store = EpochStore(spark, str(tmp_path / "store"))
-    terms = [Term(i + 1, t) for i, t in enumerate(DEFAULT_TERMS)]
     first = spark.createDataFrame([raw(1, "a"), raw(2, None), raw(3, "a")], schemas.RAW_JOBS)
     second = spark.createDataFrame([raw(4, "a"), raw(5, None), raw(6, "c")], schemas.RAW_JOBS)
     incremental.fold_batch(store, terms, first, 0)
