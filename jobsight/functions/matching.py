@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import java_regex_literal
-
 # A "word character" for the boundary rule: a Unicode letter, a number or '_'.
 _WORD = r"[\p{L}\p{N}_]"
 
 
-def term_pattern(term: str) -> str:
+def term_pattern(term: Column) -> Column:
     """Regex that finds ``term`` with no word character directly before or
     after it. Explicit look-arounds (rather than ``\\b``) keep the rule right
     for terms that start or end with punctuation, such as ``c++``."""
-    return f"(?<!{_WORD}){java_regex_literal(term)}(?!{_WORD})"
+    quoted = F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.concat(F.lit(rf"(?<!{_WORD})\Q"), quoted, F.lit(rf"\E(?!{_WORD})"))
 
 
-def match_term(lowered: Column, term: str) -> Column:
-    """True when the already lower-cased text contains ``term`` as a whole
-    word. The cheap ``contains`` guard skips the regex for most rows."""
-    return lowered.contains(term) & lowered.rlike(term_pattern(term))
+def match_term(lowered: Column, term: Column, pattern: Column) -> Column:
+    """True when the already lower-cased text contains ``term``, whose
+    ``term_pattern`` is given, as a whole word. The cheap ``contains`` guard
+    skips the regex for most rows."""
+    return lowered.contains(term) & F.regexp_like(lowered, pattern)
 
 
 def is_remote(*cols: Column | str) -> Column:

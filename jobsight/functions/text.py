@@ -3,7 +3,6 @@ Spark's native functions so they stay inside the JVM."""
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,15 +76,6 @@ def format_query(role: Column | str, place: str = "india") -> Column:
     return F.concat_ws(" ", _col(role), F.lit(place))
 
 
-def java_regex_literal(text: str) -> str:
-    """Escape ``text`` so that a Java regular expression matches it literally.
-
-    Python's re.escape only backslashes non-alphanumeric characters, and a
-    backslash before a non-alphabetic character is always a literal in Java.
-    """
-    return re.escape(text)
-
-
 # ---- the same rules as Spark SQL text ------------------------------------------
 # Plans built from many small Column calls cost one JVM round trip each; the
 # cleaning and tagging paths instead build one SQL expression per column,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.matching import match_term, term_pattern
 from ..functions.text import strip_text
 from .clean import keep_first
 
@@ -42,17 +43,14 @@ def _with_matches(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     of the dictionary that match the description, in term_id order; empty for
     a NULL description. Of terms that are equal in lower case, the lowest
     term_id counts."""
-    quoted = F.replace("text", F.lit(r"\E"), F.lit(r"\E\\E\Q"))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}_])"))
     entries = (terms.where(F.length("term") >= MIN_TERM_LENGTH).groupBy(F.lower("term").alias("text"))
                .agg(F.min(F.struct("term_id", "term")).alias("first"))
-               .select("first.term_id", F.col("first.term").alias("skill"), "text", pattern.alias("pattern")))
+               .select("first.term_id", F.col("first.term").alias("skill"), "text", term_pattern(F.col("text")).alias("pattern")))
     dictionary = entries.agg(F.array_sort(F.collect_list(F.struct("term_id", "skill", "text", "pattern")))).scalar()
-    # The text is lowered once, in its own projection. The test for the plain
-    # term spares most descriptions the pattern.
+    # The text is lowered once, in its own projection.
     lowered = jobs.select("*", F.lower(F.coalesce("job_description", F.lit(""))).alias("_text"),
                           dictionary.alias("_dictionary"))
-    found = F.filter("_dictionary", lambda t: F.col("_text").contains(t["text"]) & F.regexp_like("_text", t["pattern"]))
+    found = F.filter("_dictionary", lambda t: match_term(F.col("_text"), t["text"], t["pattern"]))
     return lowered.withColumn("_matches", found).drop("_text", "_dictionary")
 
 
