@@ -3,7 +3,6 @@ Spark's native functions so they stay inside the JVM."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
