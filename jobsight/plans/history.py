@@ -35,31 +35,25 @@ def posting_age_profile(jobs: DataFrame) -> DataFrame:
                       "max_age_hours", "future_posted")
 
 
-# Below this many values a group's quantiles are picked exactly: the sketch's
-# rank (ceil(q n) - 1, give or take n / accuracy) can then sit more than
-# n / 100 away from (n - 1) q.
-EXACT_BELOW = 250
-
-
 def approx_posting_age_quantiles(jobs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile per role, each an actual age whose rank is
-    within n / 100 of (n - 1) q. Large groups use a mergeable quantile sketch
-    (rank error at most n / accuracy, memory bounded by the accuracy, not the
-    data); groups under ``EXACT_BELOW`` values, where that bound is too
-    coarse, take the value at the nearest rank exactly."""
-    ages = age_hours(jobs)
-    q = F.percentile_approx("age_hours", [0.5, 0.9], accuracy)
-    sketched = (ages.groupBy("role_searched").agg(F.count(F.lit(1)).alias("jobs_dated"), q.alias("_q"))
-                .select("role_searched", "jobs_dated", F.col("_q")[0].alias("approx_median_age_hours"),
-                        F.col("_q")[1].alias("approx_p90_age_hours")))
-    small = sketched.where(F.col("jobs_dated") < EXACT_BELOW).select(F.col("role_searched").alias("_r"))
-    small_ages = ages.join(small, ages["role_searched"].eqNullSafe(small["_r"]), "left_semi")
-    exact = exact_quantiles(small_ages, "age_hours", {"approx_median_age_hours": 0.5,
-                                                      "approx_p90_age_hours": 0.9},
-                            by=["role_searched"], interpolate=False)
-    exact = exact.select("role_searched", F.col("n").alias("jobs_dated"), "approx_median_age_hours",
-                         "approx_p90_age_hours")
-    return sketched.where(F.col("jobs_dated") >= EXACT_BELOW).unionByName(exact)
+    within n / 100 of (n - 1) q, or the nearest rank where no rank is that
+    close. One pass with a mergeable sketch, whose memory is bounded by the
+    accuracy and not by the data.
+
+    The sketch answers a share p with rank ceil(p n) - 1. So it is asked for
+    every thousandth, and the one that falls on the nearest rank is taken.
+    """
+    steps = 1000
+    shares = F.percentile_approx("age_hours", [k / steps for k in range(steps + 1)], accuracy)
+    sketched = age_hours(jobs).groupBy("role_searched").agg(F.count(F.lit(1)).alias("jobs_dated"), shares.alias("_ages"))
+
+    def at(q: float) -> F.Column:
+        n = F.col("jobs_dated")
+        return F.col("_ages")[F.ceil(steps * (F.round((n - 1) * q) + 0.5) / n).cast("int")]
+
+    return sketched.select("role_searched", "jobs_dated", at(0.5).alias("approx_median_age_hours"),
+                           at(0.9).alias("approx_p90_age_hours"))
 
 
 def approx_distinct_links_by_week(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
