@@ -3,13 +3,18 @@
 Each rule is a share of the text that junk has more of: symbols, capitals,
 exclamation marks, repeated lines, repeated passages. A text is rejected where
 the share is above the rule's cutoff. Cutoffs are chosen on labelled documents,
-per stratum (the language): from the mildest down, a cutoff holds while an
-exact binomial test shows that it rejects at most ``max_loss / rules`` of good
-documents. The error of each test is ``alpha`` over the number of rules and
-strata (Bonferroni); the cutoffs of one rule are tested in a fixed order up to
-the first that fails, which needs no further correction. So with probability
-1 - alpha no stratum loses more than ``max_loss`` of its good documents to all
-rules together. A stratum with too few labels gets no cutoffs and loses nothing.
+per stratum (the language): from the mildest down in a fixed order, cutoffs hold
+while an exact binomial test shows that they reject few enough good documents.
+The first that fails ends the search, so the steps need no correction.
+
+With many labels each rule has cutoffs of its own, and may reject ``max_loss /
+rules`` of good documents with an error of ``alpha`` over rules and strata. That
+takes hundreds of labels. With fewer, all rules are tightened together, and what
+they reject together is tested against the whole ``max_loss`` with an error of
+``alpha`` over strata. Strata with too few labels for this as well are pooled.
+So with probability 1 - alpha no stratum, the pool being one, loses more than
+``max_loss`` of its good documents. If even the pool has too few labels, it gets
+no cutoffs and loses nothing; nor does a stratum without good labels.
 """
 
 from __future__ import annotations
@@ -30,6 +35,9 @@ SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "n_lines long, n_capitals long, n_exclamations long")
 STEPS = 200
+TOGETHER = "together"
+# Cutoffs of rules that are tightened together stand in this ratio: a word has about five characters.
+PACE = {"symbols": 1, "capitals": 1, "exclamations": 1, "dup_lines": 5, "repeats": 5}
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -100,30 +108,47 @@ def chance_of_at_most(k: int, n: int, p: float) -> float:
     return math.exp(top) * math.fsum(math.exp(x - top) for x in logs)
 
 
+def lowest_cutoff(at: np.ndarray, max_loss: float, level: float) -> float | None:
+    """The last cutoff from the mildest down that is shown to reject at most
+    ``max_loss``; ``at`` counts good documents by step."""
+    total, above, cutoff = int(at.sum()), 0, None
+    for step in range(STEPS, -1, -1):
+        if above >= total * max_loss or chance_of_at_most(above, total, max_loss) > level:
+            break
+        cutoff = step / STEPS
+        above += int(at[step])
+    return cutoff
+
+
 def choose_cutoffs(labelled: DataFrame, max_loss: float = 0.05, alpha: float = 0.05) -> DataFrame:
     """(stratum, cutoffs), a map from rule to cutoff, from rows (stratum,
     quality, and a column per rule). Only counts per step of a rule's value
     are gathered: at most STEPS + 1 rows for a stratum and rule."""
     names = list(rules())
     good = labelled.where("quality = 1")
-    steps = (good.select("stratum", F.explode(F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))]))
+    values = {n: F.col(n) for n in names} | {TOGETHER: F.greatest(*[F.col(n) / PACE[n] for n in names])}
+    steps = (good.select("stratum", F.explode(F.create_map(*[x for n, v in values.items() for x in (F.lit(n), v)]))
                          .alias("rule", "value"))
              .groupBy("stratum", "rule", F.least(F.ceil(F.col("value") * STEPS), F.lit(STEPS)).cast("int").alias("step"))
              .agg(F.count(F.lit(1)).alias("n")))
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        strata = rows.groupby("stratum", dropna=False)
-        level, chosen = alpha / len(names) / strata.ngroups, []
-        for stratum, part in strata:
-            at = np.bincount(part["step"], weights=part["n"], minlength=STEPS + 1).astype(np.int64)
-            total, above, cutoff = int(at.sum()), 0, None
-            for step in range(STEPS, -1, -1):
-                if above >= total * max_loss / len(names) or \
-                        chance_of_at_most(above, total, max_loss / len(names)) > level:
-                    break
-                cutoff = step / STEPS
-                above += int(at[step])
-            chosen.append((stratum if isinstance(stratum, str) else None, rows["rule"].iloc[0], cutoff))
+        rule = rows["rule"].iloc[0]
+        strata = [(stratum if isinstance(stratum, str) else None,
+                   np.bincount(part["step"], weights=part["n"], minlength=STEPS + 1).astype(np.int64))
+                  for stratum, part in rows.groupby("stratum", dropna=False)]
+        level = alpha / len(strata)
+        single = max_loss / len(names), level / len(names)
+        if rule != TOGETHER:
+            chosen = [(stratum, rule, lowest_cutoff(at, *single)) for stratum, at in strata]
+        else:
+            few = [(stratum, at) for stratum, at in strata if lowest_cutoff(at, *single) is None]
+            alone = {stratum: lowest_cutoff(at, max_loss, level) for stratum, at in few}
+            pool = sum((at for stratum, at in few if alone[stratum] is None), np.zeros(STEPS + 1, np.int64))
+            pooled = lowest_cutoff(pool, max_loss, level)
+            found = {stratum: pooled if cutoff is None else cutoff for stratum, cutoff in alone.items()}
+            chosen = [(stratum, n, min(1.0, cutoff * PACE[n])) for stratum, cutoff in found.items()
+                      if cutoff is not None for n in names]
         return pd.DataFrame(chosen, columns=["stratum", "rule", "cutoff"])
 
     chosen = steps.groupBy("rule").applyInPandas(choose, "stratum string, rule string, cutoff double")

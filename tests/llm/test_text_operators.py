@@ -127,6 +127,17 @@ def test_cutoffs_keep_good_texts(spark):
     assert quality.chance_of_at_most(3, 50, 0.1) == pytest.approx(exact)
 
 
+def test_few_labels_give_cutoffs(spark):
+    names = list(quality.rules())
+    sizes = {"de": 300, "es": 50, "fr": 45, None: 40}
+    rows = [(s, 1, *[0.0, 0.02, 0.0, 0.05, 0.0]) for s, n in sizes.items() for _ in range(n)]
+    schema = ", ".join(["stratum string", "quality int", *[f"{n} double" for n in names]])
+    chosen = {r["stratum"]: r["cutoffs"] for r in quality.choose_cutoffs(spark.createDataFrame(rows, schema)).collect()}
+    assert set(chosen) == set(sizes)
+    for cutoffs in chosen.values():
+        assert set(cutoffs) == set(names) and cutoffs["symbols"] < 0.05 and cutoffs["capitals"] >= 0.02
+
+
 def test_separators_across_blocks(spark):
     draw, end = random.Random(3), 7
     rows, want = [], []
