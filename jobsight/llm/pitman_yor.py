@@ -1,8 +1,8 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The probability of a word depends on the word before it. Each of the most
-common words is a context of its own, and so are the start of a text and all
-other words together. A context is a restaurant whose tables serve words; when
+The probability of a word depends on the word before it. Each word that was
+met often enough to learn from is a context of its own, and so are the start of
+a text and all rarer words together. A context is a restaurant whose tables serve words; when
 a table is opened, a customer goes to the parent restaurant, which all contexts
 share, and from there to a uniform choice. Seats are drawn anew in each Gibbs
 sweep given the seats of all other words, and the predictions of the later
@@ -30,7 +30,7 @@ from .blocks import group_texts, in_blocks, owner_of, packed, repeated_key, tota
 from .tables import with_row
 from .words import Texts, find_words, mix, slices
 
-CONTEXTS = 256
+CONTEXT_COUNT = 100  # a word met as often as this is a context
 SWEEPS, BURN_IN = 8, 3
 STRENGTH = 5.0
 ROOM_STRENGTH = 10.0
@@ -45,7 +45,7 @@ def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def count_words(texts: DataFrame, owners: int) -> DataFrame:
     """(distinct, total, names, counts) for each part of the vocabulary, with
-    the most common words of each."""
+    the words of each that are contexts, and the end of texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,9 +59,10 @@ def count_words(texts: DataFrame, owners: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         names = unpacked(table, "names", np.uint64)
         sums, _ = totals(names, unpacked(table, "counts", np.int64))
-        most = np.argsort(-sums, kind="stable")[:CONTEXTS + 1]
+        names = np.unique(names)
+        often = (sums >= CONTEXT_COUNT) | (names == END)
         return pa.table({"distinct": [len(sums)], "total": [int(sums.sum())],
-                         "names": [np.unique(names)[most].view(np.int64)], "counts": [sums[most]]})
+                         "names": [names[often].view(np.int64)], "counts": [sums[often]]})
 
     return (texts.select("text").mapInArrow(send, "owner long, names binary, counts binary")
             .groupBy("owner").applyInArrow(count, "distinct long, total long, names array<long>, counts array<long>"))
@@ -136,14 +137,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     vocabulary = count_words(marked.where("not held_out"), owners).checkpoint()
     sums = vocabulary.agg(F.sum("distinct"), F.sum("total")).first()
     distinct, total = sums[0] or 0, sums[1] or 0
-    common = (vocabulary.select(F.explode(F.arrays_zip("names", "counts")).alias("w")).select("w.*")
-              .orderBy(F.desc("counts"), "names").limit(CONTEXTS + 1).collect())
-    counts = {np.int64(r["names"]).astype(np.uint64): r["counts"] for r in common}
-    train_texts = counts.pop(END, 0)
-    names = np.array(sorted(counts)[:CONTEXTS], dtype=np.uint64)
-    # Tokens after each context: other words, the common ones, the start.
-    after = np.array([0, *[counts[n] for n in names], train_texts], dtype=np.int64)
+    common = vocabulary.select(F.explode(F.arrays_zip("names", "counts")).alias("w")).select("w.*").toArrow()
+    names, counts = common.column("names").to_numpy().view(np.uint64), common.column("counts").to_numpy()
+    order = np.argsort(names)
+    names, counts = names[order], counts[order]
+    train_texts = int(counts[names == END].sum())
+    names, counts = names[names != END], counts[names != END]
+    # Tokens after each context: rarer words, the common ones, the start.
+    after = np.array([0, *counts, train_texts], dtype=np.int64)
     after[0] = total - after.sum()
+    context_type = np.min_scalar_type(len(after))
 
     def asked(table: pa.Table) -> tuple:
         """The distinct (word, context) of a block with their training counts,
@@ -159,7 +162,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         pair, first, place = np.unique(mix(word + context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
                                        return_index=True, return_inverse=True)
         learnt = np.bincount(place, weights=~held[text], minlength=len(pair)).astype(np.int32)
-        return word[first], context[first].astype(np.uint16), learnt, text, place
+        return word[first], context[first].astype(context_type), learnt, text, place
 
     def send(table: pa.Table) -> pa.Table:
         word, context, learnt, _, _ = asked(table)
@@ -168,7 +171,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def seat(table: pa.Table) -> pa.Table:
         owner = table.column("owner")[0].as_py()
-        word, context = unpacked(table, "words", np.uint64), unpacked(table, "contexts", np.uint16).astype(np.int64)
+        word, context = unpacked(table, "words", np.uint64), unpacked(table, "contexts", context_type).astype(np.int64)
         known, word_at = totals(word, unpacked(table, "counts", np.int32))
         pair, pair_at = np.unique(word_at * len(after) + context, return_inverse=True)
         customers = np.bincount(pair_at, weights=unpacked(table, "counts", np.int32)).astype(np.int64)

@@ -212,6 +212,14 @@ def test_scores_are_probabilities(docs, texts, empty):
     assert pitman_yor.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_every_frequent_word_is_a_context(spark):
+    # Each of 400 words is always followed by a word of its own.
+    texts = [" ".join(f"a{i} b{i}" for i in range(k, 400, 4)) for k in range(4)] * 110
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r["score"] / r["n_tokens"] for r in pitman_yor.score_texts(rows, F.col("doc_id") < 4).collect() if r["held_out"]]
+    assert len(scores) == 4 and min(scores) > -0.5
+
+
 def test_repeats_are_cut(docs, texts, empty):
     every = [(t or "").encode() for t in [*texts, texts[6]]]
     often = collections.Counter(b[p:p + 200] for b in every for p in range(len(b) - 199))
