@@ -25,10 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are alike, the one with the smallest id. Documents
-    without an id stay."""
-    others = group_alike(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that are alike, the one with the smallest id. One without
+    an id stays only if none of them has one. Of rows that repeat, one stays;
+    different texts under one id are different documents."""
+    key = F.xxhash64("doc_id", "text")
+    groups = (group_alike(docs.select(key.alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("key"), "component_id").distinct())
+    kept = (docs.select(key.alias("key"), "doc_id").distinct().join(groups, "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("key")))
+    return (docs.withColumn("key", key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

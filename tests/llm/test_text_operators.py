@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from jobsight.llm import leaks, main_text, mixing, pitman_yor, quality, quotes, repeats, separators, set_join, url_rules
 
 SPLIT = r"[^\x20\x09-\x0D]+"
@@ -75,6 +76,13 @@ def test_alike_texts_are_grouped(docs, texts, empty):
     assert set_join.group_alike(empty).count() == 0
 
 
+def test_one_of_each_document_stays(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(80)) for w in ("red", "green", "blue"))
+    rows = [(1, one), (1, one), (None, one), (2, one.upper()), (3, other), (3, third), (None, third + " end"), (4, None)]
+    found = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, one), (3, third), (3, other), (4, None)]
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mixing.plan_copies(docs).collect()
     sizes = collections.Counter()
