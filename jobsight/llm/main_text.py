@@ -4,14 +4,15 @@ A page is read as a stream of tags and text and cut into lines, one for each
 block. A line's ratio is its text, links left out, over its tags; blocks that
 the page itself marks as menu, advert, form and the like have ratio 0. Ratios
 are smoothed over neighbouring lines, and lines at or above the deviation of
-the page's ratios are content. The sections that hold them are taken whole, so
-that short paragraphs and headings stay.
+the page's ratios are content. The smallest section that encloses them all is
+taken whole, so that short paragraphs, lists and headings stay.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -34,24 +35,40 @@ MARKS = frozenset(
     "footer header login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "replies share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
 MAIN = frozenset(("article", "main"))
+# Blocks that are parts of a text and never hold the whole of it.
+PARTS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody tfoot thead tr ul".split())
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: [text parts, tags, characters outside links, section,
-    seen]."""
+    """Lines of a page: [text parts, tags, characters outside links, sections
+    from the outermost in, seen]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, seen, section
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, seen, sections
         self.sections = 0
-        self.links = 0
         self.lines: list[list] = []
         self.line()
 
     def line(self):
-        _, seen, section = self.open[-1] if self.open else ("", True, 0)
-        self.lines.append([[], 0, 0, section, seen])
+        _, seen, inside = self.open[-1] if self.open else ("", True, ())
+        self.lines.append([[], 0, 0, inside, seen])
+
+    def end_open(self, tag: str):
+        """End what the start of ``tag`` ends: an open link, or a paragraph
+        with all that is open in it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            name, seen, _ = self.open[i]
+            if tag == name == "a":
+                del self.open[i]
+                if not seen:
+                    self.line()
+                return
+            if tag in BLOCKS and name in BLOCKS:
+                if name == "p":
+                    del self.open[i:]
+                return
 
     def handle_starttag(self, tag, attrs):
         self.lines[-1][1] += 1
@@ -59,9 +76,9 @@ class PageLines(HTMLParser):
             self.lines[-1][0].append(" ")
         if tag in EMPTY:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()
-        _, seen, section = self.open[-1] if self.open else ("", True, 0)
+        if tag == "a" or tag in BLOCKS:
+            self.end_open(tag)
+        _, seen, sections = self.open[-1] if self.open else ("", True, ())
         names = {w for k, v in attrs if k in ("class", "id", "role") and v
                  for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", v).lower())}
         inside = any(t in MAIN and s for t, s, _ in self.open)
@@ -69,17 +86,15 @@ class PageLines(HTMLParser):
             seen = True  # an unclosed menu or advert ends here
         elif tag in UNSEEN or names & MARKS and tag not in ("html", "body") or tag == "header" and not inside:
             seen = False
-        if tag in BLOCKS and not (inside and tag not in MAIN) and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
+        if tag in BLOCKS and not (inside and tag not in MAIN) and tag not in PARTS:
             self.sections += 1
-            section = self.sections
-        self.links += tag == "a"
-        self.open.append((tag, seen, section))
+            sections = (*sections, self.sections)
+        self.open.append((tag, seen, sections))
         if tag in BLOCKS or not seen:
             self.line()
 
     def handle_endtag(self, tag):
         self.lines[-1][1] += 1
-        self.links -= tag == "a" and self.links > 0
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 hidden = not self.open[i][1]
@@ -91,7 +106,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         line = self.lines[-1]
         line[0].append(data)
-        if not self.links:
+        if not any(tag == "a" for tag, _, _ in self.open):
             line[2] += len(data) - data.count(" ")
 
 
@@ -106,8 +121,11 @@ def main_text(html: str | None) -> str:
     ratio = np.array([line[2] / max(1, line[1]) if line[4] else 0.0 for _, line in lines])
     weight = np.convolve(np.ones(len(ratio)), SMOOTHING, "full")[2:-2]
     smooth = np.convolve(ratio, SMOOTHING, "full")[2:-2] / weight
-    chosen = {line[3] for (_, line), s, r in zip(lines, smooth, ratio, strict=True) if r > 0 and s >= ratio.std()}
-    return "\n".join(text for text, line in lines if line[4] and line[3] in chosen)
+    chosen = [line[3] for (_, line), s, r in zip(lines, smooth, ratio, strict=True) if r > 0 and s >= ratio.std()]
+    if not chosen:
+        return ""
+    around = commonprefix(chosen)
+    return "\n".join(text for text, line in lines if line[4] and line[3][:len(around)] == around)
 
 
 @F.pandas_udf(StringType())

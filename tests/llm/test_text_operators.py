@@ -182,6 +182,17 @@ def test_main_text():
     assert main_text.main_text("<div class=ad>Buy<article><p>Text stays.</article>") == "Text stays."
 
 
+def test_main_text_keeps_short_parts():
+    items = [f"Item {i} of the list" for i in range(6)]
+    long = ["many words " * 45 + str(i) for i in range(4)]
+    listed = "<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    page = (f"<body><div><a href=/>Start</a></div><div><p>{long[0]}</p><p>{long[1]}</p>{listed}"
+            f"<blockquote>Short.</blockquote><p>{long[2]}</p><p>{long[3]}</p></div><div><a href=/>End</a></div></body>")
+    assert main_text.main_text(page) == "\n".join([*long[:2], *items, "Short.", *long[2:]])
+    unclosed = f"<body><div><p><a href=/>Link</p><p>{long[0]}</p><p>{long[1]}</p></div></body>"
+    assert main_text.main_text(unclosed) == "\n".join(["Link", *long[:2]])
+
+
 def test_url_rules_follow_links(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [(1, "https://a.example.org/es/x", None), (2, "http://Mirror.net/x?y#z", link("https://a.example.org/es/x")),
