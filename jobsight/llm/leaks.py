@@ -4,8 +4,9 @@ names or units included.
 A text is cut into runs of ``WINDOW`` words, one after the other; a question is
 cut at every word. So wherever a document holds a passage of 2 * WINDOW - 1
 words of a question, some run of the document lies on a run of the question. In
-each run, numbers, units and names give way to placeholders of their type. Runs
-with equal templates are joined, and those of one question and document that lie
+each run, numbers, units and names give way to placeholders of their type; a run
+that would be placeholders for the most part keeps its words instead. Runs with
+equal templates are joined, and those of one question and document that lie
 on one diagonal are counted together. The words behind the placeholders must
 agree: where the question has the same value twice, so has the document. Up to
 WINDOW - 1 words at either end of a passage lie in no full run and aren't
@@ -52,21 +53,26 @@ def template_of(text: Column) -> Column:
 
 
 def _runs(texts: DataFrame, key: str, pattern: str, group: int) -> DataFrame:
-    """(key, at, run, template) of the runs that ``pattern`` finds in
-    (key, spaced), without those that are placeholders for the most part."""
+    """(key, at, run, template, open) of the runs that ``pattern`` finds in
+    (key, spaced). Those that are placeholders for the most part aren't
+    ``open`` to other values: their template is the run itself."""
     runs = F.arrays_zip(*[F.regexp_extract_all(c, F.lit(pattern), F.lit(group)).alias(n)
                           for n, c in (("run", F.lower("spaced")), ("template", template_of(F.col("spaced"))))])
-    marks = F.regexp_count("template", F.lit("[\x01-\x03]"))
+    few = F.regexp_count("template", F.lit("[\x01-\x03]")) * 2 <= WINDOW
     # The outer form, as Spark would work out the arrays a second time to drop empty ones beforehand.
     return (texts.select(key, F.posexplode_outer(runs).alias("at", "found")).select(key, "at", "found.*")
-            .where(marks * 2 <= WINDOW))
+            .where("run is not null")
+            .select(key, "at", "run", F.when(few, F.col("template")).otherwise(F.col("run")).alias("template"),
+                    few.alias("open")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
                broadcast_runs: int = BROADCAST_RUNS) -> DataFrame:
     """(doc_id, item_id, n_words, exact): documents that hold at least
-    ``min_share`` of the runs that a question's length allows for, the words
-    found, and whether they are the question's own words.
+    ``min_share`` of the runs that a question allows for, the words found, and
+    whether they are the question's own words. With other values, only runs
+    open to them are asked for; the question's own words are enough where they
+    make up the share of its whole length.
 
     Null and empty texts, and questions under WINDOW words, match nothing.
     Repeated rows give one result. Only doc_id, item_id and text are read.
@@ -76,11 +82,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
     asked = benchmark.select("item_id", spaced(F.col("text")).alias("spaced"))
     after_text = asked.select("item_id", F.concat(F.lit("a "), F.ltrim("spaced")).alias("spaced"))
     pattern = rf"(?<![^ ])(?=([^ ]++{tail}))"
-    lengths = asked.select("item_id", F.regexp_count("spaced", F.lit("[^ ]+")).alias("length"))
-    items = (_runs(asked, "item_id", pattern, 1)
+    own = _runs(asked, "item_id", pattern, 1)
+    lengths = own.groupBy("item_id").agg(F.count_distinct("at").alias("places"),
+                                         F.count_distinct(F.when(F.col("open"), F.col("at"))).alias("open_places"))
+    items = (own
              .union(_runs(after_text, "item_id", pattern, 1).where("at > 0").withColumn("at", F.col("at") - 1))
              .join(lengths, "item_id")
-             .select("item_id", "length", F.col("at").alias("item_at"), F.col("run").alias("item_run"), "template")
+             .select("item_id", "places", "open_places", F.col("at").alias("item_at"), F.col("run").alias("item_run"), "template")
              .distinct())
     parts = _runs(docs.select("doc_id", spaced(F.col("text")).alias("spaced")), "doc_id", rf"[^ ]++{tail}", 0)
     if items.count() <= broadcast_runs:
@@ -90,16 +98,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
     slots = F.transform(F.filter(values, lambda v: v["type"].rlike("[\x01-\x03]")),
                         lambda v: F.struct(v["asked"].alias("asked"), v["said"].alias("said")))
     hits = (parts.join(items, "template")
-            .select("doc_id", "item_id", "length", "at", (F.col("at") * WINDOW - F.col("item_at")).alias("diagonal"),
+            .select("doc_id", "item_id", "places", "open_places", "at", "open", (F.col("at") * WINDOW - F.col("item_at")).alias("diagonal"),
                     F.when(F.col("run") != F.col("item_run"), slots).alias("slots"))
-            .groupBy("doc_id", "item_id", "length", "diagonal")
-            .agg(F.count_distinct("at").alias("runs"),
+            .groupBy("doc_id", "item_id", "places", "open_places", "diagonal")
+            .agg(F.size(F.collect_set("at")).alias("runs"),
+                 F.size(F.collect_set(F.when(F.col("open"), F.col("at")))).alias("open_runs"),
+                 F.size(F.collect_set(F.when(F.col("slots").isNull(), F.col("at")))).alias("own_runs"),
                  F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
                  F.count("slots").alias("changed")))
     agree = ((F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots"))
              & (F.size(F.array_distinct(F.transform("slots", lambda s: s["said"]))) == F.size("slots")))
-    enough = F.greatest(F.lit(1), F.floor(min_share * (F.col("length") - WINDOW + 1) / WINDOW))
-    return (hits.where((F.col("runs") >= enough) & ((F.col("changed") == 0) | agree))
+
+    def needed(places: str) -> Column:
+        return min_share * F.col(places) / WINDOW
+
+    return (hits.where(((F.col("changed") == 0) & (F.col("own_runs") >= F.greatest(F.lit(1), F.floor(needed("places")))))
+                       | (agree & (F.col("open_runs") >= F.greatest(F.lit(1), F.floor(needed("open_places"))))))
             .groupBy("doc_id", "item_id")
             .agg((F.max("runs") * WINDOW).alias("n_words"), (F.min("changed") == 0).alias("exact")))
 

@@ -173,6 +173,14 @@ def test_leaks_with_other_values(spark, empty):
     assert leaks.find_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_with_many_values(spark):
+    asked = "Sort 3, 7, 8, 12, 14, 21, 23, 31, 37, 40, 45, 52, 58, 61 and 70 by size"
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    said = [f"{'so ' * k}{asked} now" for k in range(7)] + [asked.replace("12, 14", "13, 15").replace("37, 40", "38, 41")]
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    assert {r["doc_id"]: r["exact"] for r in leaks.find_leaks(rows, benchmark).collect()} == dict.fromkeys(range(7), True)
+
+
 def test_main_text():
     page = ("<html><head><title>No</title></head><body><nav><a href=/>Menu</a></nav><div class='ad'>Buy</div><article>"
             "<h1>A &amp; B</h1><p>Some  text,<br>with <b>words</b> in it.<p>Short.</p><div class=comments><p>First!</p></div>"
