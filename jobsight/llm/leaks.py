@@ -106,13 +106,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
                  F.size(F.collect_set(F.when(F.col("slots").isNull(), F.col("at")))).alias("own_runs"),
                  F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
                  F.count("slots").alias("changed")))
-    agree = ((F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots"))
-             & (F.size(F.array_distinct(F.transform("slots", lambda s: s["said"]))) == F.size("slots")))
+    agree = F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots")
 
     def needed(places: str) -> Column:
         return min_share * F.col(places) / WINDOW
 
-    return (hits.where(((F.col("changed") == 0) & (F.col("own_runs") >= F.greatest(F.lit(1), F.floor(needed("places")))))
+    # Where some values changed without agreeing, the runs left must be the whole share and not just near it.
+    own_needed = F.when(F.col("changed") == 0, F.floor(needed("places"))).otherwise(F.ceil(needed("places")))
+    return (hits.where((F.col("own_runs") >= F.greatest(F.lit(1), own_needed))
                        | (agree & (F.col("open_runs") >= F.greatest(F.lit(1), F.floor(needed("open_places"))))))
             .groupBy("doc_id", "item_id")
             .agg((F.max("runs") * WINDOW).alias("n_words"), (F.min("changed") == 0).alias("exact")))

@@ -181,6 +181,17 @@ def test_leaks_with_many_values(spark):
     assert {r["doc_id"]: r["exact"] for r in leaks.find_leaks(rows, benchmark).collect()} == dict.fromkeys(range(7), True)
 
 
+def test_leaks_with_values_made_equal(spark):
+    asked = "she buys 3 apples and then 5 pears at the shop before going home again"
+    long = " ".join(f"word{'abcdefghijklmnopqrstuvwxyz'[i % 26]}{'xyz'[i // 26]}" for i in range(56))
+    twice = f"take 12 of them and add 12 more {long}"
+    benchmark = spark.createDataFrame([(1, asked), (2, twice)], "item_id long, text string")
+    said = [asked.replace("3", "4").replace("5", "4"), asked.replace("3", "5"), twice.replace("add 12", "add 13")]
+    rows = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["exact"]) for r in leaks.find_leaks(rows, benchmark).collect()}
+    assert found == {(0, 1, False), (1, 1, False), (2, 2, False)}
+
+
 def test_main_text():
     page = ("<html><head><title>No</title></head><body><nav><a href=/>Menu</a></nav><div class='ad'>Buy</div><article>"
             "<h1>A &amp; B</h1><p>Some  text,<br>with <b>words</b> in it.<p>Short.</p><div class=comments><p>First!</p></div>"
