@@ -2,14 +2,14 @@
 
 Quoted lines begin with one ">" for each level. A message answers the one whose
 own words it quotes at the first level. Lines are compared by a hash of their
-words in lower case. A line that several messages of a conversation wrote is
-the earliest one's, so the join gives at most one row for each quoted line,
-however common the line and however long the conversation.
+words in lower case. Where several messages of a conversation wrote a line, the
+latest before the quote is meant, so there is at most one link for each quoted
+line, however common the line and however long the conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import components_of_links
@@ -35,10 +35,12 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     earlier one of its conversation, the turn it answers and how many
     characters it quotes of it. Of several, the most quoted counts, then the
     latest."""
-    lines = quote_lines(messages)
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "passage").agg(F.max("length").alias("length"))
-    return (quoted.join(written, ["conv_id", "passage"]).where("reply_to < turn")
+    lines = (quote_lines(messages).where("level <= 1 and conv_id is not null and turn is not null")
+             .groupBy("conv_id", "passage", "turn")
+             .agg(F.max(F.when(F.col("level") == 1, F.col("length"))).alias("length"), F.min("level").alias("level")))
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    writer = F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier)
+    return (lines.withColumn("reply_to", writer).where("length is not null and reply_to is not null")
             .groupBy("conv_id", "turn", "reply_to").agg(F.sum("length").alias("quoted"))
             .groupBy("conv_id", "turn").agg(F.max(F.struct("quoted", "reply_to")).alias("best"))
             .select("conv_id", "turn", "best.reply_to", "best.quoted"))

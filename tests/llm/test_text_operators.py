@@ -235,6 +235,14 @@ def test_quotes_make_threads(spark):
                      (1, 3, 0, "Good!", 1), (1, 4, 4, "", None), (2, 1, 1, "Who?", None)]
 
 
+def test_quotes_mean_the_latest_writer(spark):
+    # Made-up messages.
+    rows = [(1, 1, "user", "Yes, please."), (1, 2, "bot", "> Yes, please.\nDone."), (1, 5, "user", "Yes, please."),
+            (1, 6, "bot", "> Yes, please.\nAlso done."), (1, 7, "user", "Yes, please.")]
+    links = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r["turn"]: r["reply_to"] for r in links.collect()} == {2: 1, 6: 5}
+
+
 def test_scores_are_probabilities(docs, texts, empty):
     rows = pitman_yor.score_texts(docs, F.col("doc_id") % 4 == 1).collect()
     tokens = {i: [*re.findall(SPLIT, lower(t)), None] for i, t in enumerate(texts)}
