@@ -48,7 +48,7 @@ def packed(key: np.ndarray, key_name: str, columns: dict[str, np.ndarray], **con
     in their order."""
     order = np.argsort(key, kind="stable")
     keys, start = np.unique(key[order], return_index=True)
-    ends = np.append(start[1:], len(key)).astype(np.int64)
+    ends = np.append(start, len(key))[1:].astype(np.int64)
     found = {key_name: pa.array(keys, pa.int64())} | {k: pa.array([v] * len(keys), pa.int64()) for k, v in constant.items()}
     for name, values in columns.items():
         values = np.ascontiguousarray(values[order])
