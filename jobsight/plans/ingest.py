@@ -1,11 +1,9 @@
-"""Ingest and refresh: landed pages to postings, quarantine and source
-health, the weekly batch refresh and the CSV export of the curated tables."""
+"""Landed pages: quarantine and source health; and the CSV export of the
+curated tables."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -14,65 +12,7 @@ from ..operators.skills import build_job_skills, default_terms, extract_skills
 from ..session import scratch_path
 from ..sources import pages as P
 from ..sources.csv_io import read_csv, write_csv
-from ..sources.tables import raw_jobs, response_pages, search_requests, skill_terms, table_path
-
-
-class RawHistory:
-    """The append-only raw history: a read-only base snapshot plus the
-    batches this store appended.
-
-    Appended rows keep their page_id and position in the same files; readers
-    of raw_jobs use the declared 11-column schema and never read them, and
-    the set of ingested pages is read from them. A batch and its record of
-    ingested pages are therefore one write that commits or fails as a whole,
-    so a rerun after a stop appends no page twice."""
-
-    def __init__(self, spark: SparkSession, base: str, root: str):
-        self.spark, self.base, self.root = spark, base, root.rstrip("/")
-        self.appended = f"{self.root}/raw_jobs_appended"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def read(self) -> DataFrame:
-        base = self.spark.read.schema(schemas.RAW_JOBS).parquet(self.base)
-        if not self._exists(self.appended):
-            return base
-        extra = self.spark.read.schema(schemas.RAW_JOBS).parquet(self.appended).select(*schemas.RAW_COLUMNS)
-        return base.unionByName(extra)
-
-    def ingested_pages(self) -> DataFrame | None:
-        if not self._exists(self.appended):
-            return None
-        return self.spark.read.schema("page_id long").parquet(self.appended).select("page_id").distinct()
-
-    def append(self, postings: DataFrame) -> tuple[int, DataFrame]:
-        """Append postings (with ids and load time) in one write. Returns the
-        number of rows appended, counted during the write, and the batch as
-        written (with page_id and position)."""
-        obs = Observation("appended")
-        token = os.urandom(6).hex()
-        rows = (postings.select("page_id", "position", *schemas.RAW_COLUMNS)
-                .withColumn("batch", F.lit(token))
-                .observe(obs, F.count(F.lit(1)).alias("n")))
-        rows.write.mode("append").partitionBy("batch").parquet(self.appended)
-        n = obs.get["n"]
-        batch = self.spark.read.parquet(f"{self.appended}/batch={token}") if n else \
-            self.spark.createDataFrame([], postings.select("page_id", "position", *schemas.RAW_COLUMNS).schema)
-        return n, batch
-
-
-def ingest_postings(pages: DataFrame, requests: DataFrame, raw: DataFrame,
-                    done_pages: DataFrame | None = None) -> DataFrame:
-    """Postings of all good pages not ingested before, with new ids above
-    every id in ``raw`` and the load time."""
-    if done_pages is not None:
-        pages = pages.join(done_pages, "page_id", "left_anti")
-    postings = P.flatten_postings(P.classify_pages(pages, requests))
-    after = raw.agg(F.max("id")).scalar()
-    return P.assign_ids(postings, after, P.india_load_time())
+from ..sources.tables import raw_jobs, response_pages, search_requests, skill_terms
 
 
 def page_health(pages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -95,40 +35,6 @@ def page_health(pages: DataFrame, requests: DataFrame) -> DataFrame:
                         for c in ["pages", "failed_pages", "empty_pages", "postings"]]).orderBy("run_id")
 
 
-def _observed_write(df: DataFrame, path: str, name: str) -> int:
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    n = obs.get["n"]
-    if not n:
-        raise RuntimeError(f"{name}: wrote an empty table")
-    return n
-
-
-def batch_refresh(spark: SparkSession, history: RawHistory, pages: DataFrame, requests: DataFrame,
-                  terms: DataFrame, warehouse: str) -> DataFrame:
-    """Append landed postings, rebuild transformed_jobs and job_skills, and
-    verify the written row counts (counted during the writes)."""
-    raw_before = history.read()
-    before = raw_before.count()
-    new_rows = ingest_postings(pages, requests, raw_before, history.ingested_pages())
-    appended, _ = history.append(new_rows)
-    raw = history.read()
-    raw_rows = raw.count()
-    if raw_rows != before + appended:
-        raise RuntimeError(f"raw_jobs holds {raw_rows} rows, expected {before} + {appended}")
-    jobs_path, skills_path = f"{warehouse}/transformed_jobs", f"{warehouse}/job_skills"
-    jobs_rows = _observed_write(clean_full(raw), jobs_path, "transformed_jobs")
-    jobs = spark.read.parquet(jobs_path)
-    if jobs.count() != jobs_rows:
-        raise RuntimeError("transformed_jobs count disagrees with the rows written")
-    tagged = extract_skills(jobs, default_terms(terms))
-    skills_rows = _observed_write(build_job_skills(tagged), skills_path, "job_skills")
-    if spark.read.parquet(skills_path).count() != skills_rows:
-        raise RuntimeError("job_skills count disagrees with the rows written")
-    return spark.createDataFrame([("raw_jobs", raw_rows), ("transformed_jobs", jobs_rows),
-                                  ("job_skills", skills_rows)], "table_name string, rows long")
-
-
 def export_curated(spark: SparkSession, jobs: DataFrame, skills: DataFrame, target: str) -> DataFrame:
     """Write both curated tables as CSV folders under ``target`` (any
     file-system URI) and return the jobs read back with their schema."""
@@ -139,21 +45,6 @@ def export_curated(spark: SparkSession, jobs: DataFrame, skills: DataFrame, targ
 
 # ---- runners -----------------------------------------------------------------
 
-def run_ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the landed pages, append them to a raw history whose base is
-    the given raw_jobs, write a CSV snapshot, and return the appended rows."""
-    root = scratch_path(spark, "ingest")
-    history = RawHistory(spark, table_path(data_dir, "raw_jobs"), root)
-    pages, requests = response_pages(spark, data_dir), search_requests(spark, data_dir)
-    _, batch = history.append(ingest_postings(pages, requests, history.read(), history.ingested_pages()))
-    write_csv(batch, f"{root}/postings_csv")
-    # A rerun finds every page already appended and appends nothing.
-    again, _ = history.append(ingest_postings(pages, requests, history.read(), history.ingested_pages()))
-    if again:
-        raise RuntimeError("a rerun appended pages twice")
-    return batch.select("page_id", "position", "id", *[c for c in schemas.RAW_COLUMNS if c != "id"])
-
-
 def run_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = P.classify_pages(response_pages(spark, data_dir), search_requests(spark, data_dir))
     out = P.quarantine(classified)
@@ -165,13 +56,6 @@ def run_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_health(response_pages(spark, data_dir), search_requests(spark, data_dir))
 
 
-def run_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "refresh")
-    history = RawHistory(spark, table_path(data_dir, "raw_jobs"), root)
-    return batch_refresh(spark, history, response_pages(spark, data_dir), search_requests(spark, data_dir),
-                         skill_terms(spark, data_dir), root)
-
-
 def run_export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = clean_full(raw_jobs(spark, data_dir))
     skills = build_job_skills(extract_skills(jobs, default_terms(skill_terms(spark, data_dir))))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import profile
-from ..operators.clean import clean_full, clean_light, dedup_by_identity, normalize_employment_type
+from ..operators.clean import dedup_by_identity, normalize_employment_type
 from ..schemas import RAW_COLUMNS
 from ..sources.tables import raw_jobs
 from . import curated
@@ -68,14 +68,6 @@ def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_rows(curated.jobs(spark, data_dir))
 
 
-def run_clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_full(raw_jobs(spark, data_dir))
-
-
-def run_clean_light(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_light(raw_jobs(spark, data_dir))
-
-
 # ---- the same results in DuckDB SQL ----------------------------------------
 
 def _unpivot_nulls(table: str, value: str) -> str:

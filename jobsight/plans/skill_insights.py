@@ -116,10 +116,6 @@ def run_extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_skills_view(curated.tagged(spark, data_dir))
 
 
-def run_build_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_job_skills(curated.tagged(spark, data_dir))
-
-
 def run_avg_skills_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_skills_per_job(curated.tagged(spark, data_dir))
 

@@ -8,6 +8,8 @@ that applies, so a bad page never stops a run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,9 @@ def classify_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     roles = requests.select(F.col("request_id").alias("_rid"), F.col("role_searched").alias("_role"),
                             F.lit(True).alias("_known"))
     joined = pages.join(roles, pages["request_id"] == roles["_rid"], "left")
-    is_object = F.json_object_keys("body").isNotNull()
+    # As the only element of an array, the body must be valid to its last character.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    is_object = F.json_object_keys("body").isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
     parsed = F.when(is_object, F.from_json("body", "data array<string>"))
     staged = joined.select("page_id", "request_id", "fetched_at", "http_status", "body",
                            F.col("_role").alias("role_searched"),
@@ -81,12 +85,13 @@ def quarantine(classified: DataFrame) -> DataFrame:
         .select("page_id", "request_id", "http_status", "reason")
 
 
-def assign_ids(postings: DataFrame, after: Column, load_time: Column) -> DataFrame:
-    """Give postings consecutive ids after ``after`` in (page_id, position)
-    order and stamp the load time. The numbering is distributed (see
-    ``operators.numbering``): no global sort in one task."""
+def assign_ids(postings: DataFrame, after: Column, load_time: Column,
+               order: Sequence[str] = ("page_id", "position")) -> DataFrame:
+    """Give postings consecutive ids after ``after``, in ``order``, and stamp
+    the load time. The numbering is distributed (see ``operators.numbering``):
+    no global sort in one task."""
     start = F.coalesce(after, F.lit(-1)).cast("long") + 1
-    numbered = number_rows(postings, ["page_id", "position"], start=start, name="id")
+    numbered = number_rows(postings, order, start=start, name="id")
     return numbered.withColumn("created_at", load_time)
 
 

@@ -11,7 +11,6 @@ iterative merges.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +54,3 @@ class VersionedTable:
         target = f"{self.path}/v{nxt:05d}"
         df.write.mode("error").parquet(target)
         return self.spark.read.parquet(target)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the os module."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

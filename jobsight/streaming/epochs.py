@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 
 class EpochStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -22,22 +24,17 @@ class EpochStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         """Replace epoch ``epoch`` of output ``name`` with ``df``."""
         (df.withColumn("epoch", F.lit(epoch).cast("long"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("epoch").parquet(self.path(name)))
 
-    def read(self, name: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+    def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """All epochs of ``name`` (only those below ``before`` if given), or
-        None when nothing was written yet."""
-        if not self._exists(name):
+        None when no rows were written yet."""
+        # Dynamic overwrite leaves a folder without any epoch for an empty result.
+        if not path_exists(self.spark, f"{self.path(name)}/epoch=*"):
             return None
         df = self.spark.read.parquet(self.path(name))
         if before is not None:

@@ -1,75 +1,53 @@
 """Incremental refresh: fold each new batch of raw sightings into the curated
 jobs and skills tables, giving the same tables as a full rebuild.
 
-A link's first sighting wins for ever, so each micro-batch:
-
-1. checks that its ids are all above every id already processed (batches
-   must arrive in id order, or keep-first would differ from the rebuild);
-2. keeps the first row per link inside the batch;
-3. drops links that earlier batches already hold (a null-safe anti join, so
-   the NULL link also has one survivor overall);
-4. normalises the survivors, tags them, and writes both tables' rows for
-   this epoch.
-
-Streaming ``dropDuplicates`` would keep an ever-growing state and pick an
-arbitrary row within a batch, and a watermark would let old links back in;
-the anti join against the written survivors has neither problem.
+A link's first sighting wins for ever, so batches must arrive in id order; one
+that doesn't stops the stream. Each batch adds the first row of every link that no
+earlier batch holds, with its skills, and commits both tables with a note of the
+batch. A batch that is replayed after a restart finds its note and changes nothing.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.clean import FULL_RULES, keep_first, normalise
-from ..operators.skills import build_job_skills, extract_skills
+from ..plans.refresh import JOBS, SKILLS, fold_in
 from ..schemas import RAW_COLUMNS, RAW_JOBS
-from .epochs import EpochStore, run_persisted
-
-JOBS, SKILLS, PROGRESS = "transformed_jobs", "job_skills", "progress"
-
-
-def new_survivors(batch: DataFrame, earlier: DataFrame | None, key: str = "job_apply_link") -> DataFrame:
-    """First row per link of the batch, minus links held by earlier batches."""
-    firsts = keep_first(batch.select(*RAW_COLUMNS), [key])
-    if earlier is None:
-        return firsts
-    seen = earlier.select(F.col(key).alias("_seen")).distinct()
-    return firsts.join(seen, firsts[key].eqNullSafe(seen["_seen"]), "left_anti")
+from ..sources.warehouse import Change, Warehouse
+from .epochs import run_persisted
 
 
-def fold_batch(store: EpochStore, terms: DataFrame, batch: DataFrame, epoch: int) -> None:
-    progress = store.read(PROGRESS, before=epoch)
-    done = progress.agg(F.max("max_id")).first()[0] if progress is not None else None
-    stats = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+def fold_batch(warehouse: Warehouse, terms: DataFrame, batch: DataFrame, epoch: int) -> None:
+    if warehouse.is_done(f"batch {epoch}"):
         return
-    if done is not None and stats["lo"] <= done:
-        raise ValueError(f"batch {epoch} holds id {stats['lo']}, not above {done} already processed")
-    survivors = normalise(new_survivors(batch, store.read(JOBS, before=epoch)), FULL_RULES)
-    store.write(JOBS, epoch, survivors)
-    jobs = store.read(JOBS).where(F.col("epoch") == epoch).drop("epoch")
-    store.write(SKILLS, epoch, build_job_skills(extract_skills(jobs, terms)))
-    spark = batch.sparkSession
-    store.write(PROGRESS, epoch, spark.createDataFrame([(int(stats["hi"]),)], "max_id long"))
+    change = Change(warehouse)
+    ids = batch.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+    if ids["low"] is not None:
+        before = change.read("highest_id")
+        done = before.first()["id"] if before is not None else None
+        if done is not None and ids["low"] <= done:
+            raise ValueError(f"batch {epoch} holds id {ids['low']}, not above {done} already processed")
+        fold_in(change, batch, terms)
+        change.replace("highest_id", batch.sparkSession.createDataFrame([(ids["high"],)], "id long"))
+    change.commit(f"batch {epoch}")
 
 
 def start(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str, terms: DataFrame,
           files_per_batch: int = 1):
     """Start the refresh over Parquet files landing in ``source_dir``; each
-    trigger takes ``files_per_batch`` new files. Returns the running query."""
-    store = EpochStore(spark, store_root)
+    trigger takes ``files_per_batch`` new files. ``terms`` is the skill
+    dictionary. Returns the running query."""
+    warehouse = Warehouse(spark, store_root)
     stream = (spark.readStream.schema(RAW_JOBS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch: run_persisted(fold_batch, df, epoch, store, terms))
+            .foreachBatch(lambda df, epoch: run_persisted(fold_batch, df, epoch, warehouse, terms))
             .trigger(availableNow=True).start())
 
 
-def curated_tables(spark: SparkSession, store_root: str) -> tuple[DataFrame, DataFrame]:
-    store = EpochStore(spark, store_root)
-    jobs = store.read(JOBS)
-    skills = store.read(SKILLS)
-    return (jobs.drop("epoch").select(*RAW_COLUMNS) if jobs is not None else None,
-            skills.drop("epoch") if skills is not None else None)
+def curated_tables(spark: SparkSession, store_root: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """transformed_jobs and job_skills as last committed."""
+    warehouse = Warehouse(spark, store_root)
+    jobs = warehouse.read(JOBS)
+    return jobs.select(*RAW_COLUMNS) if jobs is not None else None, warehouse.read(SKILLS)

@@ -6,28 +6,22 @@ from __future__ import annotations
 
 import pytest
 
-from jobsight.plans import analyses, history, ingest, profiling, reports, skill_insights
+from jobsight.plans import analyses, history, ingest, profiling, refresh, reports, skill_insights
 from jobsight.streaming import skill_counts, weekly_postings
 
 from .compare import assert_same
 from .conftest import data_root, duck_for
 
-MODULES = [analyses, reports, skill_insights, profiling, history, ingest]
+MODULES = [analyses, reports, skill_insights, profiling, history, ingest, refresh]
 
 # Queries whose columns include values fixed only at run time.
 OPEN_COLUMNS = {"ingest_postings": ["id", "created_at"]}
 
 
 def pairs():
-    out = []
-    for mod in MODULES:
-        for attr in dir(mod):
-            if attr.startswith("run_"):
-                name = attr[len("run_"):]
-                sql = getattr(mod, name.upper() + "_SQL", None)
-                if sql is not None:
-                    out.append((name, getattr(mod, attr), sql))
-    return out
+    known = {attr: value for mod in MODULES for attr, value in vars(mod).items()}
+    return [(attr[len("run_"):], value, known[attr[len("run_"):].upper() + "_SQL"]) for attr, value in sorted(known.items())
+            if attr.startswith("run_") and attr[len("run_"):].upper() + "_SQL" in known]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -5,7 +5,6 @@ for the tests."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +14,10 @@ from jobsight.operators.history import merge_lifetime
 from jobsight.operators.relational import exclude_value, rename_columns
 from jobsight.sources import jdbc, pages as P
 from jobsight.sources.csv_io import read_csv, write_csv
-from jobsight.sources.search_api import ReplayTransport, fetch_pages, request_grid
+from jobsight.sources.search_api import fetch_pages, replay, request_grid, with_recorded
 from jobsight.sources.store import VersionedTable
+from jobsight.sources.warehouse import Warehouse
 from jobsight.streaming import incremental
-from jobsight.streaming.epochs import EpochStore
 
 
 def raw(i, link, desc="python and sql", when=dt.datetime(2025, 1, 5, 9, 0)):
@@ -52,13 +51,13 @@ def test_page_edge_cases(spark):
                                      schemas.SEARCH_REQUESTS)
     bodies = [(1, 1, 200, "{}"), (2, 1, 200, '{"data": null}'), (3, 1, 500, None), (4, 1, 200, '{"data": [{}]}'),
               (5, 1, 200, '{"data": [{"job_title": "x"'), (6, 9, 200, '{"data": [{}]}'), (7, 1, 200, '{"data": []}'),
-              (4, 1, 200, '{"data": [{}]}')]
+              (8, 1, 200, '{"data": [{}]} and more'), (9, 1, 200, '{"data": [{}]}, {}'), (10, 1, 200, '[1]'), (4, 1, 200, '{"data": [{}]}')]
     pages = spark.createDataFrame([(p, r, dt.datetime(2025, 1, 5), s, b) for p, r, s, b in bodies],
                                   schemas.RESPONSE_PAGES)
     classified = P.classify_pages(pages, requests)
     reasons = {r["page_id"]: r["reason"] for r in P.quarantine(classified).collect()}
     assert reasons == {1: "no_data", 2: "no_data", 3: "failed_fetch", 5: "unparsable", 6: "unknown_request",
-                       7: "no_data"}
+                       7: "no_data", 8: "unparsable", 9: "unparsable", 10: "unparsable"}
     posts = P.flatten_postings(classified).collect()
     assert len(posts) == 1 and posts[0]["role_searched"] == "Data Engineer" and posts[0]["job_title"] is None
 
@@ -74,17 +73,19 @@ def test_landed_pages_round_trip(spark, tmp_path):
     assert body["data"][0]["job_title"] == "a"
 
 
-def test_fetch_records_failures(spark, tmp_path):
+def test_fetch_lands_every_answer(spark):
     grid = request_grid(spark)
     assert grid.count() == 9
     assert [r["request_id"] for r in grid.orderBy("request_id").collect()] == list(range(1, 10))
     assert grid.where("request_id = 4").first()["query"] == "Data Analyst india"
-    folder = tmp_path / "replies"
-    folder.mkdir()
-    for rid in range(1, 9):
-        (folder / f"{rid}.json").write_text(json.dumps({"status": 200, "body": '{"data": []}'}))
-    landed = {r["request_id"]: r for r in fetch_pages(grid, ReplayTransport(str(folder))).collect()}
-    assert len(landed) == 9 and landed[9]["http_status"] == 404 and landed[9]["body"] is None
+    recorded = [(10, 1, 200, '{"data": []}'), (10, 1, 200, '{"data": []}'), (11, 1, 200, "{}"), (12, 2, 500, None), (13, 77, 200, "{}")]
+    pages = spark.createDataFrame(recorded, "page_id long, request_id long, http_status int, body string")
+    landed = fetch_pages(with_recorded(grid, pages), replay, tasks=3)
+    assert landed.rdd.getNumPartitions() == 3
+    assert sorted((r["page_id"], r["request_id"], r["http_status"], r["body"]) for r in landed.collect()) == [
+        (10, 1, 200, '{"data": []}'), (11, 1, 200, "{}"), (12, 2, 500, None)]
+    new = fetch_pages(grid, lambda request: [(None, 404, None)]).collect()
+    assert len({r["page_id"] for r in new}) == 9 and all(r["fetched_at"] for r in new)
 
 
 def test_relational_rules(spark):
@@ -104,14 +105,15 @@ def test_lifetime_replay_changes_nothing(spark, tmp_path):
 
 
 def test_incremental_fold_replay_and_order(spark, tmp_path, terms):
-    store = EpochStore(spark, str(tmp_path / "store"))
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    terms = terms.withColumn("in_default", F.lit(True))
     first = spark.createDataFrame([raw(1, "a"), raw(2, None), raw(3, "a")], schemas.RAW_JOBS)
     second = spark.createDataFrame([raw(4, "a"), raw(5, None), raw(6, "c")], schemas.RAW_JOBS)
-    incremental.fold_batch(store, terms, first, 0)
-    incremental.fold_batch(store, terms, second, 1)
-    incremental.fold_batch(store, terms, second, 1)
-    jobs, skills = incremental.curated_tables(spark, store.root)
+    incremental.fold_batch(warehouse, terms, first.limit(0), 0)
+    for epoch, batch in ((1, first), (2, second), (2, second)):
+        incremental.fold_batch(warehouse, terms, batch, epoch)
+    jobs, skills = incremental.curated_tables(spark, warehouse.root)
     assert sorted(r["id"] for r in jobs.collect()) == [1, 2, 6]
     assert skills.count() == 6
     with pytest.raises(ValueError):
-        incremental.fold_batch(store, terms, spark.createDataFrame([raw(5, "z")], schemas.RAW_JOBS), 2)
+        incremental.fold_batch(warehouse, terms, spark.createDataFrame([raw(5, "z")], schemas.RAW_JOBS), 3)
