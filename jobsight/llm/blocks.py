@@ -27,7 +27,7 @@ def in_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> tuple[DataFrame, int]
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // size + 1
     return docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(count)).alias("block"),
-                       F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text"), count
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text"), count
 
 
 def owner_of(names: np.ndarray, owners: int) -> np.ndarray:
@@ -66,6 +66,15 @@ def repeated_key(table: pa.Table, key: str, name: str, dtype: type) -> np.ndarra
     return np.repeat(table.column(key).to_numpy(), sizes)
 
 
+def first_of_each(group: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Where each distinct (group, name) first stands, ordered by both."""
+    order = np.lexsort((names, group))
+    group, names = group[order], names[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (group[1:] != group[:-1]) | (names[1:] != names[:-1])
+    return order[new]
+
+
 def totals(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct names' sums of ``counts``, and each entry's place there."""
     distinct, place = np.unique(names, return_inverse=True)

@@ -53,24 +53,39 @@ def template_of(text: Column) -> Column:
 
 
 def _runs(texts: DataFrame, key: str, pattern: str, group: int) -> DataFrame:
-    """(key, at, run, template, open) of the runs that ``pattern`` finds in
-    (key, spaced). Those that are placeholders for the most part aren't
-    ``open`` to other values: their template is the run itself."""
-    runs = F.arrays_zip(*[F.regexp_extract_all(c, F.lit(pattern), F.lit(group)).alias(n)
-                          for n, c in (("run", F.lower("spaced")), ("template", template_of(F.col("spaced"))))])
+    """(key, at, run, template, open, before, after) of the runs that ``pattern``
+    finds in (key, spaced), with the templates of the runs next to each. Runs
+    that are placeholders for the most part aren't ``open`` to other values:
+    their template is the run itself."""
+    run, template = (F.regexp_extract_all(c, F.lit(pattern), F.lit(group)) for c in (F.lower("spaced"), template_of(F.col("spaced"))))
+    typed = texts.select(key, run.alias("run"), template.alias("template"))
+    runs = F.arrays_zip("run", "template", F.concat(F.array(F.lit("")), "template").alias("before"),
+                        F.slice("template", 2, F.size("template")).alias("after"))
     few = F.regexp_count("template", F.lit("[\x01-\x03]")) * 2 <= WINDOW
     # The outer form, as Spark would work out the arrays a second time to drop empty ones beforehand.
-    return (texts.select(key, F.posexplode_outer(runs).alias("at", "found")).select(key, "at", "found.*")
+    return (typed.select(key, F.posexplode_outer(runs).alias("at", "found")).select(key, "at", "found.*")
             .where("run is not null")
             .select(key, "at", "run", F.when(few, F.col("template")).otherwise(F.col("run")).alias("template"),
-                    few.alias("open")))
+                    few.alias("open"), "before", "after"))
+
+
+def _around(words: Column, at: Column) -> tuple[Column, Column]:
+    """How many of a question's words just before and after its run at ``at``
+    the document has in the same places, and how many there are."""
+    left = F.least(at, F.lit(WINDOW))
+    earlier, later = F.slice(words, at - left + 1, left), F.slice(words, at + WINDOW + 1, F.lit(WINDOW))
+    said = F.split("before", " ")
+    pairs = F.concat(F.arrays_zip(F.reverse(earlier).alias("asked"), F.reverse(said).alias("said")),
+                     F.arrays_zip(later.alias("asked"), F.split(F.coalesce("after", F.lit("")), " ").alias("said")))
+    return F.size(F.filter(pairs, lambda p: p["asked"] == p["said"])), F.size(earlier) + F.size(later)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
                broadcast_runs: int = BROADCAST_RUNS) -> DataFrame:
     """(doc_id, item_id, n_words, exact): documents that hold at least
     ``min_share`` of the runs that a question allows for, the words found, and
-    whether they are the question's own words. With other values, only runs
+    whether they are the question's own words. A single run may be an everyday
+    phrase, so it only counts where ``min_share`` of the words around it agree too. With other values, only runs
     open to them are asked for; the question's own words are enough where they
     make up the share of its whole length.
 
@@ -82,30 +97,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5,
     asked = benchmark.select("item_id", spaced(F.col("text")).alias("spaced"))
     after_text = asked.select("item_id", F.concat(F.lit("a "), F.ltrim("spaced")).alias("spaced"))
     pattern = rf"(?<![^ ])(?=([^ ]++{tail}))"
-    own = _runs(asked, "item_id", pattern, 1)
+    own = _runs(asked, "item_id", pattern, 1).drop("before", "after")
+    words = asked.select("item_id", F.split(template_of(F.col("spaced")), " ").alias("words"))
     lengths = own.groupBy("item_id").agg(F.count_distinct("at").alias("places"),
                                          F.count_distinct(F.when(F.col("open"), F.col("at"))).alias("open_places"))
     items = (own
-             .union(_runs(after_text, "item_id", pattern, 1).where("at > 0").withColumn("at", F.col("at") - 1))
-             .join(lengths, "item_id")
-             .select("item_id", "places", "open_places", F.col("at").alias("item_at"), F.col("run").alias("item_run"), "template")
+             .union(_runs(after_text, "item_id", pattern, 1).where("at > 0").withColumn("at", F.col("at") - 1)
+                    .drop("before", "after"))
+             .join(lengths, "item_id").join(words, "item_id")
+             .select("item_id", "words", "places", "open_places", F.col("at").alias("item_at"), F.col("run").alias("item_run"), "template")
              .distinct())
-    parts = _runs(docs.select("doc_id", spaced(F.col("text")).alias("spaced")), "doc_id", rf"[^ ]++{tail}", 0)
+    parts = _runs(docs.select("doc_id", spaced(F.col("text")).alias("spaced")), "doc_id", rf"[^ ]++(?: [^ ]++){{0,{WINDOW - 1}}}+", 0)
     if items.count() <= broadcast_runs:
         items = F.broadcast(items)
     values = F.arrays_zip(F.split("item_run", " ").alias("asked"), F.split("run", " ").alias("said"),
                           F.split("template", " ").alias("type"))
     slots = F.transform(F.filter(values, lambda v: v["type"].rlike("[\x01-\x03]")),
                         lambda v: F.struct(v["asked"].alias("asked"), v["said"].alias("said")))
+    same, near = _around(F.col("words"), F.col("item_at"))
     hits = (parts.join(items, "template")
-            .select("doc_id", "item_id", "places", "open_places", "at", "open", (F.col("at") * WINDOW - F.col("item_at")).alias("diagonal"),
+            .select(same.alias("same"), near.alias("near"),
+                    "doc_id", "item_id", "places", "open_places", "at", "open", (F.col("at") * WINDOW - F.col("item_at")).alias("diagonal"),
                     F.when(F.col("run") != F.col("item_run"), slots).alias("slots"))
             .groupBy("doc_id", "item_id", "places", "open_places", "diagonal")
             .agg(F.size(F.collect_set("at")).alias("runs"),
                  F.size(F.collect_set(F.when(F.col("open"), F.col("at")))).alias("open_runs"),
                  F.size(F.collect_set(F.when(F.col("slots").isNull(), F.col("at")))).alias("own_runs"),
                  F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
-                 F.count("slots").alias("changed")))
+                 F.max(F.col("same") - min_share * F.col("near")).alias("around"), F.count("slots").alias("changed"))
+            .where("runs > 1 or around >= 0"))
     agree = F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots")
 
     def needed(places: str) -> Column:
@@ -123,7 +143,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     """The rows of ``docs`` that hold no benchmark question; rows without an
     id are kept."""
     leaked = find_leaks(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaked, "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.tables import read_table
-from .blocks import group_texts, in_blocks, owner_of, packed, repeated_key, totals, unpacked
+from .blocks import first_of_each, group_texts, in_blocks, owner_of, packed, repeated_key, totals, unpacked
 from .tables import with_row
 from .words import Texts, find_words, mix, slices
 
@@ -180,16 +180,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         room = np.bincount(pair_context, weights=customers, minlength=len(after))
         usual = (room.sum() + 1) / (total + owners)
         chance = inside * ((room + ROOM_STRENGTH * usual) / (after + ROOM_STRENGTH))[pair_context]
-        return packed(repeated_key(table, "block", "words", np.uint64), "block",
-                      {"scores": np.log10(chance)[pair_at].astype(np.float32), "known": known[word_at].astype(np.int64)},
-                      owner=owner)
+        block = repeated_key(table, "block", "words", np.uint64)
+        scores = packed(block, "block", {"scores": np.log10(chance)[pair_at].astype(np.float32)}, owner=owner)
+        # A word's count goes to a block once, whatever stands before it there.
+        once = first_of_each(block, word)
+        counts = packed(block[once], "block", {"known": known[word_at[once]].astype(np.int64)})
+        return scores.append_column("known", counts.column("known"))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         word, _, _, text, place = asked(table)
         answers = answers.sort_by("owner")
-        order = np.argsort(owner_of(word, owners), kind="stable")
-        chance, known = np.empty(len(word)), np.empty(len(word), np.int64)
-        chance[order], known[order] = unpacked(answers, "scores", np.float32), unpacked(answers, "known", np.int64)
+        owner = owner_of(word, owners)
+        chance = np.empty(len(word))
+        chance[np.argsort(owner, kind="stable")] = unpacked(answers, "scores", np.float32)
+        once = word[first_of_each(owner, word)]
+        by_name = np.argsort(once)
+        known = unpacked(answers, "known", np.int64)[by_name[np.searchsorted(once[by_name], word)]]
         tokens = np.bincount(text, minlength=len(table))
 
         def add(values: np.ndarray) -> np.ndarray:

@@ -47,10 +47,10 @@ def common_runs(docs: DataFrame, run: int = RUN, most: int = COMMON_RUNS) -> np.
     keeps the index lists short."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [windows(find_words(t), run)[1] for t in slices(batch.column(0))]
-            names, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > 3
+        # Slice by slice, so that no more than a slice's runs are held.
+        for texts in (t for batch in batches for t in slices(batch.column(0))):
+            names, counts = np.unique(windows(find_words(texts), run)[1], return_counts=True)
+            often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(names[often].view(np.int64)), pa.array(counts[often])], ["name", "n"])
 
     rows = (docs.select("text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))

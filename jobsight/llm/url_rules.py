@@ -46,13 +46,32 @@ def address_of(url: Column) -> Column:
                                                 .otherwise(F.lit(""))))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The full address that ``target`` means on the page ``url``; null if
+    there is none."""
+    target = F.regexp_replace(F.trim(target), "&amp;", "&")
+    scheme, site = F.regexp_extract(url, r"^([^:/?#]+:)//", 1), F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+    folder = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*((?:/[^/?#]*)*)/", 1)
+    beside = F.concat(folder, F.lit("/"), F.regexp_replace(target, r"^(?:\./)+", ""))
+    for _ in range(3):
+        beside = F.regexp_replace(beside, r"(?:^|/[^/?#]+)/\.\./", "/")
+    return (F.when((target == "") | target.startswith("#"), None)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(site == "", None)
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .otherwise(F.concat(site, beside)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target): canonical links and immediate redirects in the pages."""
+    """(url, target): canonical links and immediate redirects in the pages,
+    relative ones included."""
     canonical = F.regexp_extract("html", r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract("html", r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
     targets = F.array(F.regexp_extract(canonical, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1),
                       F.regexp_extract(refresh, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    return pages.select("url", F.explode(targets).alias("target")).where(F.col("target").contains("://"))
+    return (pages.select("url", F.explode(targets).alias("target"))
+            .select("url", resolved(F.col("target"), F.col("url")).alias("target")).where("target is not null"))
 
 
 def judge_urls(pages: DataFrame, redirects: DataFrame | None = None,

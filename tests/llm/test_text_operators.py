@@ -8,6 +8,7 @@ import hashlib
 import math
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,31 @@ def test_leaks_with_values_made_equal(spark):
     assert found == {(0, 1, False), (1, 1, False), (2, 2, False)}
 
 
+def test_one_everyday_phrase_is_no_leak(spark):
+    asked = "What is one of the most important things in the life cycle of a frog after it leaves the egg"
+    short = "Name the largest city on the river that runs from the lake to the sea"
+    benchmark = spark.createDataFrame([(1, asked), (2, short)], "item_id long, text string")
+    phrase = "one of the most important things in"
+    said = [f"{'so ' * k}we all know that trust is {phrase} every team that wants to last" for k in range(7)]
+    held = [f"{'so ' * k}{q.replace('frog', 'toad')} ends here" for k in range(7) for q in (asked, short)]
+    rows = spark.createDataFrame(list(enumerate([*said, *held, phrase])), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in leaks.find_leaks(rows, benchmark).collect()) == list(range(7, 21))
+
+
+def test_leaks_equal_a_search_word_by_word(spark):
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=4)) for _ in range(200)]
+    asked = [[draw.choice(vocabulary) for _ in range(draw.choice([14, 20, 35, 60]))] for _ in range(12)]
+    said = [[draw.choice(vocabulary) for _ in range(draw.randint(0, 80))] for _ in range(60)]
+    for i in range(0, 60, 2):
+        said[i][3:3] = asked[i % 12]
+    found = leaks.find_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(said)], "doc_id long, text string"),
+                             spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(asked)], "item_id long, text string"))
+    want = {(d, q) for d, text in enumerate(said) for q, words in enumerate(asked)
+            if any(text[p:p + len(words)] == words for p in range(len(text)))}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_main_text():
     page = ("<html><head><title>No</title></head><body><nav><a href=/>Menu</a></nav><div class='ad'>Buy</div><article>"
             "<h1>A &amp; B</h1><p>Some  text,<br>with <b>words</b> in it.<p>Short.</p><div class=comments><p>First!</p></div>"
@@ -201,6 +227,26 @@ def test_main_text():
     assert main_text.main_text("<div class=ad>Buy<article><p>Text stays.</article>") == "Text stays."
 
 
+def test_main_text_is_found_behind_any_name():
+    text = "<p>" + "The text of the page goes on. " * 9 + "</p>"
+    want = " ".join(text[3:-4].split())
+    for begin, end in [('<div class="elementor-widget text-editor">', "</div>"), ('<div class="content has-sidebar">', "</div>"),
+                       ("<form action=/go>", "</form>"), ('<form><div id="page-sidebar"><div class="widget">', "</div></div></form>")]:
+        assert main_text.main_text(f"<body><div><a href=/>Start</a></div>{begin}{text}{end}</body>") == want
+    kept = f'<article><div class="article-header"><h1>Title</h1></div>{text}<p id="related-work">See also.</p></article>'
+    assert main_text.main_text(kept) == f"Title\n{want}\nSee also."
+    assert main_text.main_text(f"<div class=sidebar><script>{'x = 1; ' * 99}</script>No</div>") in ("", "No")
+
+
+def test_main_text_of_deep_pages_takes_linear_time():
+    took = []
+    for depth in (5_000, 20_000):
+        begin = time.perf_counter()
+        assert main_text.main_text("<div>" * depth + "<p>Some text is here." * 3) == "\n".join(["Some text is here."] * 3)
+        took.append(time.perf_counter() - begin)
+    assert took[1] < 12 * took[0]
+
+
 def test_main_text_keeps_short_parts():
     items = [f"Item {i} of the list" for i in range(6)]
     long = ["many words " * 45 + str(i) for i in range(4)]
@@ -226,13 +272,26 @@ def test_url_rules_follow_links(spark):
                      9: ("", None, "allow")}
 
 
+def test_relative_links_are_followed(spark):
+    targets = {"/b": "http://h.net/b", "//o.net/b": "http://o.net/b", "b?x=1&amp;y=2": "http://h.net/d/e/b?x=1&y=2",
+               "../b": "http://h.net/d/b", "./b": "http://h.net/d/e/b", "https://o.net/": "https://o.net/", "": None, "#a": None}
+    rows = spark.createDataFrame([(t, "http://h.net/d/e/f?q=/z") for t in targets], "target string, url string")
+    found = rows.select("target", url_rules.resolved(F.col("target"), F.col("url")).alias("full")).collect()
+    assert {r["target"]: r["full"] for r in found} == targets
+    pages = spark.createDataFrame([(1, "http://example.org/es/a", '<link rel=canonical href="/b">'), (2, "http://example.org/b", "")],
+                                  "page_id long, url string, html string")
+    assert {r["row"]["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages).collect()} == {1: "block", 2: "allow"}
+
+
 def test_quotes_make_threads(spark):
     rows = [(1, 0, "user", "How are\nyou?"), (1, 1, "bot", "> How are\n> you?\n\nFine."), (1, 2, "user", "New topic"),
-            (1, 3, "user", ">> you?\n> Fine.\nGood!"), (1, 4, "user", None), (2, 1, "user", "> Fine.\nWho?")]
+            (1, 3, "user", ">> you?\n> Fine.\nGood!"), (1, 4, "user", None), (2, 1, "user", "> Fine.\nWho?"),
+            (3, 1, "user", "Run it."), (3, 2, "bot", "> Run it.\n> ls -l\nDone.")]
     threads = quotes.build_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = sorted((r["conv_id"], r["turn"], r["thread"], r["text"], r["reply_to"]) for r in threads.collect())
     assert found == [(1, 0, 0, "How are\nyou?", None), (1, 1, 0, "Fine.", 0), (1, 2, 2, "New topic", None),
-                     (1, 3, 0, "Good!", 1), (1, 4, 4, "", None), (2, 1, 1, "Who?", None)]
+                     (1, 3, 0, "Good!", 1), (1, 4, 4, "", None), (2, 1, 1, "> Fine.\nWho?", None),
+                     (3, 1, 1, "Run it.", None), (3, 2, 1, "> ls -l\nDone.", 1)]
 
 
 def test_quotes_mean_the_latest_writer(spark):
