@@ -33,13 +33,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
               .select(F.col("doc_id").alias("key"), "component_id").distinct())
     kept = (docs.select(key.alias("key"), "doc_id").distinct().join(groups, "key").groupBy("component_id")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"].alias("key")))
-    return (docs.withColumn("key", key).join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns))
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+            .join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that stand anywhere else as well."""
     cut = remove_repeats(docs).select("row.*", "text")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select([f"`{c}`" for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
