@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.matching import work_type
 from ..operators.clean import FULL_RULES, clean_full, clean_light, keep_first, normalise
 from ..operators.links import link_index, unseen
 from ..operators.skills import build_job_skills, default_terms, extract_skills
@@ -22,8 +23,13 @@ from ..sources import pages as P
 from ..sources.search_api import fetch_pages, replay, with_recorded
 from ..sources.tables import raw_jobs, response_pages, search_requests, skill_terms, table_path
 from ..sources.warehouse import Change, Warehouse
+from . import reports
 
 RAW, JOBS, SKILLS, LINKS, PAGES, RUNS = "raw_jobs", "transformed_jobs", "job_skills", "links", "pages", "runs"
+REPORTS = {reports.report_top_skills: "skills", reports.report_known_cities: "jobs", reports.report_role_share: "jobs",
+           reports.report_top_skills_by_role: "tagged", reports.report_work_type_share: "jobs", reports.report_overview: "tagged",
+           reports.report_listings: "jobs", reports.report_role_skills: "skills", reports.report_city_counts: "jobs",
+           reports.report_role_counts: "jobs", reports.report_work_type_summary: "jobs"}
 RUN = ("run_id long, requests long, pages long, postings long, new_jobs long, new_skills long, total_jobs long")
 
 
@@ -158,6 +164,52 @@ def run_due(warehouse: Warehouse, requests: DataFrame, fetch: Callable[[DataFram
     return len(numbers)
 
 
+def refetch_gaps(warehouse: Warehouse, requests: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Issue all requests again that have no usable answer among the landed
+    pages, ingest what comes back, and return the list of them: ``request_id``,
+    ``run_id``, ``attempts`` and ``last_status``. An answer without postings is
+    usable: the search found nothing."""
+    change = Change(warehouse)
+    judged = P.classify_pages(change.read(PAGES), requests)
+    usable = F.coalesce(~F.col("reason").isin(P.FAILED_FETCH, P.UNPARSABLE), F.lit(True))
+    tried = judged.groupBy(F.col("request_id").alias("_rid")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("http_status", "page_id").alias("last_status"), F.bool_or(usable).alias("answered"))
+    listed = (requests.join(tried, F.col("request_id") == F.col("_rid"), "left").where(~F.coalesce("answered", F.lit(False)))
+              .select("request_id", "run_id", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"))
+    change.replace("gaps", listed)
+    gaps = change.added("gaps")
+    change.append(PAGES, fetch(requests.join(gaps, "request_id", "left_semi")))
+    append_postings(change, change.added(PAGES), requests)
+    change.commit()
+    return gaps
+
+
+def publish_reports(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
+    """Write every report dataset as a CSV folder, all from the same jobs and in
+    one commit, and return what the last load changed: per ``dimension`` and
+    ``label`` the jobs now, without that load, and the difference.
+
+    A load's ids are above all earlier ones, so without it the tables lack just
+    the jobs it brought.
+    """
+    change = Change(warehouse)
+    change.replace("tagged_jobs", extract_skills(clean_full(change.read(RAW, schemas.RAW_JOBS)), default_terms(terms)))
+    tagged = change.added("tagged_jobs")
+    jobs, skills = tagged.drop("skills_found"), build_job_skills(tagged)
+    for report, source in REPORTS.items():
+        change.replace(report.__name__, report({"jobs": jobs, "skills": skills, "tagged": tagged}[source]).coalesce(1), csv=True)
+    last = change.read(RAW, schemas.RAW_JOBS).agg(F.max(F.to_date("created_at"))).scalar()
+    before = F.to_date("created_at") < last
+    labels = F.concat(F.array(*[F.struct(F.lit(d).alias("dimension"), c.alias("label")) for d, c in (
+        ("city", F.col("job_city")), ("role", F.col("role_searched")), ("work_type", work_type("job_title", "job_city")))]),
+        F.transform("skills_found", lambda s: F.struct(F.lit("skill").alias("dimension"), s.alias("label"))))
+    counts = (tagged.select(before.alias("before"), F.explode(labels).alias("of")).groupBy("of.dimension", "of.label")
+              .agg(F.count(F.lit(1)).alias("job_count"), F.count_if("before").alias("previous_count")))
+    change.replace("report_changes", counts.withColumn("change", F.col("job_count") - F.col("previous_count")))
+    change.commit()
+    return change.added("report_changes")
+
+
 # ---- runners -----------------------------------------------------------------
 
 def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -222,3 +274,21 @@ def run_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     while run_due(warehouse, requests, lambda asked: fetch_pages(with_recorded(asked, pages), replay), terms):
         pass
     return warehouse.read(RUNS)
+
+
+def run_refetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue the requests without a usable answer again, against the recorded answers."""
+    warehouse = new_warehouse(spark, "refetch_gaps")
+    adopt_raw(warehouse, table_path(data_dir, RAW))
+    requests, pages = search_requests(spark, data_dir), response_pages(spark, data_dir)
+    change = Change(warehouse)
+    change.append(PAGES, pages)
+    append_postings(change, change.added(PAGES), requests)
+    change.commit()
+    return refetch_gaps(warehouse, requests, lambda asked: fetch_pages(with_recorded(asked, pages), replay))
+
+
+def run_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = new_warehouse(spark, "publish_reports")
+    adopt_raw(warehouse, table_path(data_dir, RAW))
+    return publish_reports(warehouse, skill_terms(spark, data_dir))
