@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 FEATURES = 1 << 18
 
 
@@ -40,7 +42,11 @@ def fit(train: DataFrame, label: str = "role_searched", max_iter: int = 50) -> P
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=max_iter, regParam=0.01,
                            family="multinomial"),
     ]
-    return Pipeline(stages=stages).fit(with_text(train))
+    # Read back from the shared folder, the model no longer holds the summary of its
+    # training, which can't be sent to executors once the session has observed a write.
+    path = scratch_path(train.sparkSession, "role-classifier")
+    Pipeline(stages=stages).fit(with_text(train)).save(path)
+    return PipelineModel.load(path)
 
 
 def predict(model: PipelineModel, jobs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import parse_instant, strip_text, title_case
@@ -136,6 +137,8 @@ def test_page_elements_parse_one_by_one(spark):
 
 
 def test_classifier_scores_roles_it_never_saw(spark):
+    seen = Observation("rows")  # as other jobs of a session do
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get["n"] == 3
     jobs = spark.createDataFrame([(i, "engineer" if i % 2 else "analyst", "a b", "E" if i % 2 else "A") for i in range(20)]
                                  + [(99, "engineer", None, "new")],
                                  "id long, job_title string, job_description string, role_searched string")
