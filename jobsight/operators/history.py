@@ -47,43 +47,25 @@ def new_links_per_batch(raw: DataFrame) -> DataFrame:
 
 # ---- lifetime ------------------------------------------------------------------
 
-LIFETIME_COLUMNS = ["job_apply_link", "first_seen", "last_seen", "sightings", "runs", "last_id"]
-
-
 def lifetime_of(rows: DataFrame) -> DataFrame:
-    """Per non-NULL link: first and last load time, sightings, distinct load
-    dates and the largest id folded in."""
+    """Per non-NULL link: first and last load time, sightings and the load
+    dates, of which there is one a week at most."""
     return (rows.where(F.col("job_apply_link").isNotNull())
             .groupBy("job_apply_link")
             .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
-                 F.count(F.lit(1)).alias("sightings"),
-                 F.count_distinct(run_date()).alias("runs"),
-                 F.max("id").alias("last_id")))
+                 F.count(F.lit(1)).alias("sightings"), F.collect_set(run_date()).alias("dates")))
 
 
 def merge_lifetime(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw rows into the lifetime table.
-
-    Only rows with ids above every id already folded in are taken, so a
-    replayed batch changes nothing. Batches arrive in load order, so a batch
-    date can only repeat the link's last load date, which is then not counted
-    twice in ``runs``.
-    """
+    """Add a batch of raw rows to the lifetime table. Batches may come in any
+    order, each once."""
+    new = lifetime_of(batch)
     if state is None:
-        return lifetime_of(batch)
-    done = state.agg(F.max("last_id")).scalar()
-    fresh = lifetime_of(batch.where(F.col("id") > F.coalesce(done, F.lit(-(1 << 62)))))
-    s, b = state.alias("s"), fresh.alias("b")
-    merged = s.join(b, "job_apply_link", "full_outer")
-    same_day = F.coalesce(F.to_date(F.col("s.last_seen")) == F.to_date(F.col("b.first_seen")), F.lit(False))
-    return merged.select(
-        "job_apply_link",
-        F.coalesce(F.col("s.first_seen"), F.col("b.first_seen")).alias("first_seen"),
-        F.coalesce(F.col("b.last_seen"), F.col("s.last_seen")).alias("last_seen"),
-        (F.coalesce(F.col("s.sightings"), F.lit(0)) + F.coalesce(F.col("b.sightings"), F.lit(0))).alias("sightings"),
-        (F.coalesce(F.col("s.runs"), F.lit(0)) + F.coalesce(F.col("b.runs"), F.lit(0))
-         - F.when(same_day, 1).otherwise(0)).alias("runs"),
-        F.greatest(F.col("s.last_id"), F.col("b.last_id")).alias("last_id"))
+        return new
+    return (state.unionByName(new).groupBy("job_apply_link")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                 F.sum("sightings").alias("sightings"),
+                 F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")))
 
 
 # ---- versions ------------------------------------------------------------------
@@ -153,8 +135,9 @@ def merge_versions(state: DataFrame | None, batch: DataFrame, tracked: Sequence[
     The state keeps, per version, its tracked values and last id. Closed
     versions stay as they are; each link's open version re-enters the
     numbering as one row standing for its sightings, so a batch either
-    extends it or closes it with the next version's start. Rows at or below
-    the largest id already folded in are skipped, so a replay changes nothing.
+    extends it or closes it with the next version's start. Batches come in the
+    order of their ids, each once; one that doesn't is refused, since its rows
+    could split versions that are closed.
     """
     rows = batch.where(F.col("job_apply_link").isNotNull())
     fresh = rows.select("job_apply_link", "id", "created_at", *tracked,
@@ -162,8 +145,9 @@ def merge_versions(state: DataFrame | None, batch: DataFrame, tracked: Sequence[
                         F.col("id").alias("_last"))
     if state is None:
         return number_versions(fresh, tracked)
-    done = state.agg(F.max("last_id")).scalar()
-    fresh = fresh.where(F.col("id") > F.coalesce(done, F.lit(-(1 << 62))))
+    done, low = state.agg(F.max("last_id")).first()[0], fresh.agg(F.min("id")).first()[0]
+    if done is not None and low is not None and low <= done:
+        raise ValueError(f"the batch holds id {low}, not above {done} already folded in")
     closed = state.where(F.col("valid_to").isNotNull())
     open_rows = state.where(F.col("valid_to").isNull()).select(
         "job_apply_link", F.col("first_id").alias("id"), F.col("valid_from").alias("created_at"),

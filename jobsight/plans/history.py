@@ -3,14 +3,16 @@ versions, multi-role postings and posting age."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators.quantiles import exact_quantiles
 from ..session import scratch_path
-from ..sources.store import VersionedTable
 from ..sources.tables import raw_jobs
+from ..sources.warehouse import Change, Warehouse
 from . import curated
 from .curated import CURATED_SQL, sql_strip, sql_title
 
@@ -81,13 +83,17 @@ def id_batches(raw: DataFrame, n: int = 3) -> list[DataFrame]:
     return out
 
 
-def fold_batches(spark: SparkSession, table_path: str, batches: list[DataFrame], merge) -> DataFrame:
-    """Upsert batches one after another into a versioned table, then replay
-    the last batch (which must change nothing); return the final version."""
-    table = VersionedTable(spark, table_path)
-    for batch in [*batches, batches[-1]]:
-        table.commit(merge(table.current(), batch))
-    return table.current()
+def fold_batches(warehouse: Warehouse, name: str, batches: Sequence[DataFrame],
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge batches one after another into table ``name`` and return it. Each
+    is committed with its number, so a later call with the same batches takes up
+    only those that are missing."""
+    for number, batch in enumerate(batches):
+        if not warehouse.is_done(f"{name} {number}"):
+            change = Change(warehouse)
+            change.replace(name, merge(change.read(name), batch))
+            change.commit(f"{name} {number}")
+    return warehouse.read(name)
 
 
 # ---- runners -----------------------------------------------------------------
@@ -98,13 +104,13 @@ def run_new_links_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_posting_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_jobs(spark, data_dir)
-    state = fold_batches(spark, scratch_path(spark, "posting_lifetime"), id_batches(raw), H.merge_lifetime)
-    return state.select("job_apply_link", "first_seen", "last_seen", "sightings", "runs")
+    state = fold_batches(Warehouse(spark, scratch_path(spark, "posting_lifetime")), "lifetime", id_batches(raw), H.merge_lifetime)
+    return state.select("job_apply_link", "first_seen", "last_seen", "sightings", F.size("dates").cast("long").alias("runs"))
 
 
 def run_posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_jobs(spark, data_dir)
-    state = fold_batches(spark, scratch_path(spark, "posting_versions"), id_batches(raw), H.merge_versions)
+    state = fold_batches(Warehouse(spark, scratch_path(spark, "posting_versions")), "versions", id_batches(raw), H.merge_versions)
     return H.versions_view(state)
 
 

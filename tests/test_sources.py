@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsight import schemas
-from jobsight.operators.history import merge_lifetime
-from jobsight.operators.relational import exclude_value, rename_columns
+from jobsight.operators.history import merge_lifetime, merge_versions
+from jobsight.operators.relational import (distinct_values, element_counts, exclude_value, filter_in, join_skills_jobs,
+                                           rename_columns, skill_pairs_with_job)
+from jobsight.plans.history import fold_batches
 from jobsight.sources import jdbc, pages as P
 from jobsight.sources.csv_io import read_csv, write_csv
 from jobsight.sources.search_api import fetch_pages, replay, request_grid, with_recorded
-from jobsight.sources.store import VersionedTable
 from jobsight.sources.warehouse import Warehouse
 from jobsight.streaming import incremental
 
@@ -94,14 +95,33 @@ def test_relational_rules(spark):
     assert rename_columns(df, {"city": "job_city", "absent": "x"}).columns == ["job_city"]
 
 
-def test_lifetime_replay_changes_nothing(spark, tmp_path):
-    b1 = spark.createDataFrame([raw(1, "a"), raw(2, "b")], schemas.RAW_JOBS)
-    b2 = spark.createDataFrame([raw(3, "a", when=dt.datetime(2025, 1, 12, 9, 0))], schemas.RAW_JOBS)
-    table = VersionedTable(spark, str(tmp_path / "life"))
-    for batch in (b1, b2, b2):
-        table.commit(merge_lifetime(table.current(), batch))
-    got = {r["job_apply_link"]: (r["sightings"], r["runs"]) for r in table.current().collect()}
-    assert got == {"a": (2, 2), "b": (1, 1)}
+def test_stored_tables_join(spark):
+    jobs = spark.createDataFrame([(1, "Pune"), (2, None), (3, "Agra")], "id long, job_city string")
+    skills = spark.createDataFrame([(1, "sql"), (1, "python"), (1, "aws"), (2, "sql"), (9, "sql")], "job_id long, skill string")
+    rows = join_skills_jobs(skills, jobs, ["job_city"]).select("job_id", "skill", "job_city").collect()
+    assert set(map(tuple, rows)) == {(1, "sql", "Pune"), (1, "python", "Pune"), (1, "aws", "Pune"), (2, "sql", None)} and len(rows) == 4
+    pairs = skill_pairs_with_job(skills, jobs, ["job_city"]).collect()
+    assert sorted(map(tuple, pairs)) == [(1, "aws", "python", "Pune"), (1, "aws", "sql", "Pune"), (1, "python", "sql", "Pune")]
+    lists = spark.createDataFrame([(["a", "b"],), (["a"],), ([],)], "items array<string>")
+    assert {tuple(r) for r in element_counts(lists, "items").collect()} == {("a", 2), ("b", 1)}
+    assert {r[0] for r in distinct_values(jobs, "job_city").collect()} == {"Pune", "Agra"}
+    assert filter_in(jobs, "job_city", ["Pune"]).count() == 1
+
+
+def test_batches_fold_once_and_late_rows_count(spark, tmp_path):
+    def week(n):
+        return dt.datetime(2025, 1, 5, 9, 0) + dt.timedelta(weeks=n)
+
+    first = spark.createDataFrame([raw(5, "a", when=week(1)), raw(6, "b", when=week(1))], schemas.RAW_JOBS)
+    late = spark.createDataFrame([raw(1, "a", when=week(0)), raw(7, "a", when=week(1)), raw(8, None)], schemas.RAW_JOBS)
+    warehouse = Warehouse(spark, str(tmp_path / "life"))
+    for _ in range(2):
+        found = fold_batches(warehouse, "life", [first, late], merge_lifetime)
+    assert {r["job_apply_link"]: (r["first_seen"], r["last_seen"], r["sightings"], len(r["dates"])) for r in found.collect()} == {
+        "a": (week(0), week(1), 3, 2), "b": (week(1), week(1), 1, 1)}
+    with pytest.raises(ValueError):
+        fold_batches(warehouse, "versions", [first, late], merge_versions)
+    assert fold_batches(warehouse, "versions", [first], merge_versions).count() == 2
 
 
 def test_incremental_fold_replay_and_order(spark, tmp_path, terms):
