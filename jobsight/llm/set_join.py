@@ -29,9 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import components_of_links
-from ..session import checkpoint_root
 from ..sources.tables import read_table
 from .blocks import group_texts, in_blocks, owner_of, packed, repeated_key, totals, unpacked
+from .tables import stored
 from .words import Texts, find_words, mix, slices, windows
 
 RUN = 5
@@ -186,8 +186,7 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     row without id takes the id of nothing: its component is null. Rows that
     repeat an id are one text for the links of that id.
     """
-    checkpoint_root(docs.sparkSession)
-    every = index_sets(docs, run, percent).checkpoint()
+    every = stored(index_sets(docs, run, percent))
     found = every.where("runs is not null and id is not null")
     equal = found.groupBy("name1", "name2", "size").agg(F.min("id").alias("leader"))
     copies = found.select("id", "name1", "name2", "size").join(equal, ["name1", "name2", "size"]).select("id", "leader")
@@ -215,10 +214,10 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
                 .agg(F.count(F.lit(1)).alias("shared"))
                 .where(F.col("shared") * parts >= shared_at_least(F.col("size"), F.col("other"), percent)).select("a", "b"))
 
-    links = alike(led(grouped(None), F.col("own"), 1), sets, percent).checkpoint()
+    links = stored(alike(led(grouped(None), F.col("own"), 1), sets, percent))
     # Copies of copies may be far from the original, so what is left meets one leader for each part of the lists.
     chance = F.xxhash64("id", F.pmod(F.xxhash64("run"), F.lit(LEADERS)))
-    links = links.union(alike(led(grouped(links), chance, 2 * LEADERS), sets, percent)).checkpoint()
+    links = stored(links.union(alike(led(grouped(links), chance, 2 * LEADERS), sets, percent)))
     placed = grouped(links)
     lists = (placed.groupBy("run").agg(F.min(F.struct("own", "id", "group"))["group"].alias("lead"),
                                        F.min("group").alias("low"), F.max("group").alias("high"),
@@ -233,7 +232,7 @@ def group_alike(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
             .join(sets.select(F.col("id").alias("b"), F.col("size").alias("other_size"), F.col("firsts").alias("other")), "b")
             .where(F.size(F.array_intersect("one", "other")) >= shared_at_least(F.col("size"), F.col("other_size"), percent))
             .select("a", "b"))
-    more = alike(rest, sets, percent)
+    more = stored(alike(rest, sets, percent))
     groups = components_of_links(links.union(more).union(copies.select("leader", "id")))
     return (every.join(groups, every["id"] == groups["node"], "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),

@@ -11,9 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ..session import checkpoint_root
 from .words import Texts, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint of ``rows``. The shuffle files it took go at once, and not
+    when Spark's driver next collects its garbage: those of a whole corpus take
+    more disk than what comes out."""
+    checkpoint_root(rows.sparkSession)
+    conf = rows.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        return rows.select("*").checkpoint()  # a new plan: the setting is read when it is made
+    finally:
+        conf.set(DROP_SHUFFLES, before)
 
 
 def with_row(rows: DataFrame, fields: str) -> StructType:
