@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.matching import match_term, term_pattern
+from ..functions.matching import match_term, term_pattern, with_computed
 from ..functions.text import UNICODE_WHITESPACE, strip_text, week_start
 from ..operators.clean import FULL_RULES, clean_full, normalise
 from ..operators.counting import count_by
@@ -145,8 +145,9 @@ def missing_skill_terms(jobs: DataFrame, terms: DataFrame) -> DataFrame:
                       ["candidate", "role_searched"], "jobs_in_role")
     known = normalised_terms(terms).select("term", term_pattern(F.col("term")).alias("pattern"))
     dictionary = known.agg(F.collect_list(F.struct("term", "pattern"))).scalar()
-    new = (counts.withColumn("_terms", F.coalesce(dictionary, F.array()))
-           .where(~F.exists("_terms", lambda t: match_term(F.col("candidate"), t["term"], t["pattern"]))))
+    # Looked up once for each candidate and role, not for each time a job has it.
+    matches = F.exists("_terms", lambda t: match_term(F.col("candidate"), t["term"], t["pattern"]))
+    new = with_computed(counts.withColumn("_terms", F.coalesce(dictionary, F.array())), "_known", matches).where("not _known")
     sizes = count_by(jobs, ["role_searched"], "role_jobs").withColumnRenamed("role_searched", "role")
     sizes = sizes.withColumn("all_jobs", F.sum("role_jobs").over(Window.partitionBy()))
     overall = F.sum("jobs_in_role").over(Window.partitionBy("candidate"))

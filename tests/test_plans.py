@@ -10,6 +10,7 @@ import pytest
 
 from jobsight import schemas
 from jobsight.operators.similarity import near_duplicates
+from jobsight.plans.market import missing_skill_terms
 
 START = dt.datetime(2025, 1, 5, 9, 0)
 
@@ -41,3 +42,9 @@ def test_near_duplicates_store_less_than_the_texts(spark, make):
     found = {(r["id1"], r["id2"]): r["similarity"] for r in near_duplicates(jobs).collect()}
     assert found == {(1, 21): 1.0, (2, 22): pytest.approx(2998 / 2999)}
     assert stored_bytes(spark) - before < sum(map(len, texts)) * 1.2
+
+
+def test_terms_are_looked_up_once_for_each_candidate(spark, make):
+    terms = spark.createDataFrame([(1, "sql", "l", True)], schemas.SKILL_TERMS)
+    plan = plan_of(missing_skill_terms(make({"job_description": "sql dbt"}), terms))
+    assert "RLIKE" in plan[:plan.index("Aggregate")]
