@@ -10,7 +10,9 @@ import pytest
 
 from jobsight import schemas
 from jobsight.operators.similarity import near_duplicates
+from jobsight.operators.skills import extract_skills
 from jobsight.plans.market import missing_skill_terms
+from jobsight.plans.outlook import learning_path
 
 START = dt.datetime(2025, 1, 5, 9, 0)
 
@@ -48,3 +50,9 @@ def test_terms_are_looked_up_once_for_each_candidate(spark, make):
     terms = spark.createDataFrame([(1, "sql", "l", True)], schemas.SKILL_TERMS)
     plan = plan_of(missing_skill_terms(make({"job_description": "sql dbt"}), terms))
     assert "RLIKE" in plan[:plan.index("Aggregate")]
+
+
+def test_filters_on_skills_dont_tag_again(make, terms):
+    tagged = extract_skills(make({"job_description": "SQL"}, {"job_description": "none"}, {}), terms)
+    assert plan_of(tagged.where("size(skills_found) = 0")).count("RLIKE") == 1
+    assert [r["skill"] for r in learning_path(tagged).collect()] == ["sql"]
