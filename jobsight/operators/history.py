@@ -74,23 +74,24 @@ VERSION_COLUMNS = ["job_apply_link", "version", "first_id", "sightings", "valid_
 
 
 def _tracked(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
+    """SHA-256 digest of the columns' values. Each value follows its length and
+    NULL has a sign of its own, so rows agree only if all their values do."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cols]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def number_versions(rows: DataFrame, tracked: Sequence[str] = TRACKED,
-                    bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+def number_versions(rows: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Split each link's rows, in id order, into runs of unchanged tracked
     values (NULL equal to NULL).
 
-    ``rows`` has job_apply_link, id, created_at, the tracked columns, a
-    ``_weight`` (sightings the row stands for) and ``_base`` (the version
+    ``rows`` has job_apply_link, id, created_at, ``_t`` (the digest of the
+    tracked values, which is all that is compared or moved), a ``_weight`` (sightings the row stands for) and ``_base`` (the version
     number the link's first row carries, or NULL for 1). Returns one row per
     version: link, version, first_id, last_id, sightings, valid_from, the
-    tracked values, and valid_to (NULL for the link's latest version).
+    digest, and valid_to (NULL for the link's latest version).
     """
-    t = _tracked(tracked)
     rows = rows.select("job_apply_link", "id", "created_at", "_weight", "_base", "_last",
-                       t.alias("_t"), F.floor(F.col("id") / bucket_width).cast("long").alias("_b"))
+                       "_t", F.floor(F.col("id") / bucket_width).cast("long").alias("_b"))
     local = Window.partitionBy("job_apply_link", "_b").orderBy("id")
     rows = (rows.withColumn("_prev", F.lag("_t").over(local))
                 .withColumn("_rn", F.row_number().over(local)))
@@ -132,7 +133,8 @@ def number_versions(rows: DataFrame, tracked: Sequence[str] = TRACKED,
 def merge_versions(state: DataFrame | None, batch: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     """Fold a batch of raw rows into the version history.
 
-    The state keeps, per version, its tracked values and last id. Closed
+    The state keeps, per version, the digest of its tracked values and its last
+    id; the values are those of the raw row ``first_id``. Closed
     versions stay as they are; each link's open version re-enters the
     numbering as one row standing for its sightings, so a batch either
     extends it or closes it with the next version's start. Batches come in the
@@ -140,20 +142,19 @@ def merge_versions(state: DataFrame | None, batch: DataFrame, tracked: Sequence[
     could split versions that are closed.
     """
     rows = batch.where(F.col("job_apply_link").isNotNull())
-    fresh = rows.select("job_apply_link", "id", "created_at", *tracked,
+    fresh = rows.select("job_apply_link", "id", "created_at", _tracked(tracked).alias("_t"),
                         F.lit(1).cast("long").alias("_weight"), F.lit(None).cast("int").alias("_base"),
                         F.col("id").alias("_last"))
     if state is None:
-        return number_versions(fresh, tracked)
+        return number_versions(fresh)
     done, low = state.agg(F.max("last_id")).first()[0], fresh.agg(F.min("id")).first()[0]
     if done is not None and low is not None and low <= done:
         raise ValueError(f"the batch holds id {low}, not above {done} already folded in")
     closed = state.where(F.col("valid_to").isNotNull())
     open_rows = state.where(F.col("valid_to").isNull()).select(
         "job_apply_link", F.col("first_id").alias("id"), F.col("valid_from").alias("created_at"),
-        *[F.col("_t").getField(c).alias(c) for c in tracked],
-        F.col("sightings").alias("_weight"), F.col("version").alias("_base"), F.col("last_id").alias("_last"))
-    renumbered = number_versions(open_rows.unionByName(fresh), tracked)
+        "_t", F.col("sightings").alias("_weight"), F.col("version").alias("_base"), F.col("last_id").alias("_last"))
+    renumbered = number_versions(open_rows.unionByName(fresh))
     return closed.unionByName(renumbered.select(*closed.columns))
 
 

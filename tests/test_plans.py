@@ -9,6 +9,7 @@ import random
 import pytest
 
 from jobsight import schemas
+from jobsight.operators.history import merge_versions, versions_view
 from jobsight.operators.similarity import near_duplicates
 from jobsight.operators.skills import extract_skills
 from jobsight.plans.market import missing_skill_terms
@@ -56,3 +57,11 @@ def test_filters_on_skills_dont_tag_again(make, terms):
     tagged = extract_skills(make({"job_description": "SQL"}, {"job_description": "none"}, {}), terms)
     assert plan_of(tagged.where("size(skills_found) = 0")).count("RLIKE") == 1
     assert [r["skill"] for r in learning_path(tagged).collect()] == ["sql"]
+
+
+def test_versions_keep_digests_of_the_values(make):
+    values = [("a", "bc"), ("ab", "c"), ("ab", "c"), ("abc", None), ("abc", ""), (None, "abc")]
+    rows = make(*[{"job_apply_link": "x", "job_title": t, "company_name": c, "job_description": "long " * 1000} for t, c in values])
+    state = merge_versions(merge_versions(None, rows.where("id < 3")), rows.where("id >= 3"))
+    assert [r[1:4] for r in versions_view(state).orderBy("version").collect()] == [(1, 1, 1), (2, 2, 2), (3, 4, 1), (4, 5, 1), (5, 6, 1)]
+    assert {r[0] for r in state.selectExpr("octet_length(_t)").collect()} == {32}
