@@ -14,6 +14,7 @@ from jobsight.operators.similarity import near_duplicates
 from jobsight.operators.skills import extract_skills
 from jobsight.plans.market import missing_skill_terms
 from jobsight.plans.outlook import learning_path
+from jobsight.plans.skill_insights import untagged_jobs
 
 START = dt.datetime(2025, 1, 5, 9, 0)
 
@@ -56,6 +57,9 @@ def test_terms_are_looked_up_once_for_each_candidate(spark, make):
 def test_filters_on_skills_dont_tag_again(make, terms):
     tagged = extract_skills(make({"job_description": "SQL"}, {"job_description": "none"}, {}), terms)
     assert plan_of(tagged.where("size(skills_found) = 0")).count("RLIKE") == 1
+    assert plan_of(untagged_jobs(tagged)).count("lower(coalesce") == 1
+    assert [tuple(r) for r in untagged_jobs(tagged).orderBy("id").collect()] == [
+        (2, "Data Engineer", "no_match"), (3, "Data Engineer", "no_description")]
     assert [r["skill"] for r in learning_path(tagged).collect()] == ["sql"]
 
 
