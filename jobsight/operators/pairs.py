@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 
 
 def pair_list(skills: Column) -> Column:
@@ -65,9 +66,9 @@ def association_rules(tagged: DataFrame) -> DataFrame:
     One pass over the jobs: each job emits a (skill, NULL) row per skill and
     a (skill1, skill2) row per pair (or one NULL row when it has no skill),
     with one row per job flagged; a single grouped count gives every n_x and
-    pair count, and n is the sum of the flags. The two small
-    views of that aggregate (one row per skill, one per pair) are joined on
-    the skill; the aggregate's exchange is computed once and reused.
+    pair count, and n is the sum of the flags. That aggregate, with a row for
+    each skill and pair, is stored: its views (one row per skill, one per pair)
+    use different columns, so Spark would tag the jobs again for each.
     """
     positions = _position_pairs(tagged, [])
     # i = j: one skill; i < j: a pair; i NULL: a job without skills. Each job
@@ -75,7 +76,7 @@ def association_rules(tagged: DataFrame) -> DataFrame:
     rows = positions.where(F.col("_i").isNull() | (F.col("_i") <= F.col("_j"))).select(
         F.col("_x").alias("a"), F.when(F.col("_i") < F.col("_j"), F.col("_y")).alias("b"),
         (F.col("_i").isNull() | ((F.col("_i") == 0) & (F.col("_j") == 0))).alias("_job"))
-    counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"), F.count_if("_job").alias("_jobs"))
+    counts = stored(rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"), F.count_if("_job").alias("_jobs")), "skill-pairs")
     n = counts.agg(F.sum("_jobs")).scalar()
     per_skill = counts.where(F.col("a").isNotNull() & F.col("b").isNull()).select("a", F.col("c").alias("n_x"))
     pair_counts = counts.where(F.col("b").isNotNull()).select("a", "b", F.col("c").alias("pair_jobs"))

@@ -10,6 +10,7 @@ import pytest
 
 from jobsight import schemas
 from jobsight.operators.history import merge_versions, versions_view
+from jobsight.operators.pairs import association_rules
 from jobsight.operators.similarity import near_duplicates
 from jobsight.operators.skills import extract_skills
 from jobsight.plans.market import missing_skill_terms
@@ -63,6 +64,12 @@ def test_filters_on_skills_dont_tag_again(make, terms):
     assert [r["skill"] for r in learning_path(tagged).collect()] == ["sql"]
 
 
+def test_rules_tag_the_jobs_once(make, terms):
+    rules = association_rules(extract_skills(make({"job_description": "SQL, Python"}, {"job_description": "SQL"}), terms))
+    assert "RLIKE" not in plan_of(rules)
+    assert {tuple(r) for r in rules.collect()} == {("sql", "python", 1, 0.5, 0.5, 1.0), ("python", "sql", 1, 0.5, 1.0, 1.0)}
+
+
 def test_versions_keep_digests_of_the_values(make):
     values = [("a", "bc"), ("ab", "c"), ("ab", "c"), ("abc", None), ("abc", ""), (None, "abc")]
     rows = make(*[{"job_apply_link": "x", "job_title": t, "company_name": c, "job_description": "long " * 1000} for t, c in values])
