@@ -9,12 +9,14 @@ import random
 import pytest
 
 from jobsight import schemas
+from jobsight.operators.clean import clean_full
 from jobsight.operators.history import merge_versions, versions_view
 from jobsight.operators.pairs import association_rules
 from jobsight.operators.similarity import near_duplicates
 from jobsight.operators.skills import extract_skills
 from jobsight.plans.market import missing_skill_terms
 from jobsight.plans.outlook import learning_path
+from jobsight.plans.similarity import role_predictions
 from jobsight.plans.skill_insights import untagged_jobs
 
 START = dt.datetime(2025, 1, 5, 9, 0)
@@ -76,3 +78,11 @@ def test_versions_keep_digests_of_the_values(make):
     state = merge_versions(merge_versions(None, rows.where("id < 3")), rows.where("id >= 3"))
     assert [r[1:4] for r in versions_view(state).orderBy("version").collect()] == [(1, 1, 1), (2, 2, 2), (3, 4, 1), (4, 5, 1), (5, 6, 1)]
     assert {r[0] for r in state.selectExpr("octet_length(_t)").collect()} == {32}
+
+
+def test_classifier_cleans_the_jobs_once(make):
+    jobs = clean_full(make(*[{"role_searched": role, "job_title": role, "job_description": "work"}
+                             for role in ("Data Engineer", "Data Analyst") for _ in range(20)]))
+    scored = role_predictions(jobs)
+    assert "Window" not in plan_of(scored)
+    assert scored.count() == 40
